@@ -73,6 +73,7 @@ def write_by_date(df: DataFrame, path: str, date_col: str = "reporting_date", mo
     (
         df.hint("rebalance", date_col)
         .write.mode(mode)
+        .option("partitionOverwriteMode", "static")
         .partitionBy(date_col)
         .parquet(path)
     )
