@@ -110,3 +110,68 @@ def read_by_date(
     if columns is not None:
         df = df.select(*columns)
     return df
+
+
+class VersionedTable:
+    """A table stored as immutable versions with a pointer to the current one.
+
+    Each write goes to a new version folder; switching rewrites a small
+    pointer file through a rename, so readers see either the old or the new
+    version, never a half-written one. Needed wherever a new table state is
+    computed from the current state, which an in-place overwrite cannot read.
+    """
+
+    POINTER = "_CURRENT"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def current(self) -> dict | None:
+        """The pointer: ``{"version": n, "path": ..., "marker": ...}``, or None before the first write."""
+        import json
+
+        jvm, fs = self._fs()
+        pointer = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.POINTER}")
+        if not fs.exists(pointer):
+            return None
+        stream = fs.open(pointer)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return json.loads(reader.readLine())
+        finally:
+            stream.close()
+
+    def read(self, schema=None) -> DataFrame | None:
+        info = self.current()
+        if info is None:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(info["path"])
+
+    def write(self, df: DataFrame, marker: str | None = None) -> dict:
+        """Write ``df`` as the next version and switch the pointer to it."""
+        import json
+
+        info = self.current()
+        version = 1 if info is None else int(info["version"]) + 1
+        path = f"{self.root}/v{version:06d}"
+        df.write.mode("errorifexists").parquet(path)
+        new = {"version": version, "path": path, "marker": marker}
+        jvm, fs = self._fs()
+        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_pointer-{version:06d}")
+        out = fs.create(tmp, True)
+        try:
+            out.write(json.dumps(new).encode("utf-8"))
+        finally:
+            out.close()
+        pointer = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.POINTER}")
+        if fs.exists(pointer):
+            fs.delete(pointer, False)
+        fs.rename(tmp, pointer)
+        return new
