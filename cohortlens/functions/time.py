@@ -19,6 +19,8 @@ EVENT_TIME_PATTERN = (
 )
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 OFFSET_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+# Parse format of the normalized text: fraction of up to six digits, offset or Z.
+EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -33,7 +35,22 @@ def event_time_offset(text: Column | str) -> Column:
     )
 
 
-def parse_event_time(text: Column | str) -> Column:
+def _sql_literal(text: str) -> str:
+    """A Spark SQL string literal for ``text`` (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def parse_event_time_sql(column: str) -> str:
+    """SQL text of :func:`parse_event_time` over ``column``, for SQL views."""
+    iso = f"concat(substring({column}, 1, 10), 'T', substring({column}, 12, 64))"
+    zoned = (
+        f"CASE WHEN {column} RLIKE {_sql_literal(OFFSET_SUFFIX)} THEN {iso} ELSE concat({iso}, 'Z') END"
+    )
+    parsed = f"try_to_timestamp({zoned}, {_sql_literal(EVENT_TIME_FORMAT)})"
+    return f"CASE WHEN {column} RLIKE {_sql_literal(EVENT_TIME_PATTERN)} THEN {parsed} END"
+
+
+def parse_event_time(text: str = "event_at") -> Column:
     """Parse loader event time text into a UTC timestamp; NULL when it does not parse.
 
     The wall time minus its offset gives the instant; text without an offset is
@@ -41,17 +58,18 @@ def parse_event_time(text: Column | str) -> Column:
     One pattern check, then a single strict parse of the text with the
     separator normalized to 'T' and 'Z' appended when no offset is written.
     """
-    text = _as_col(text)
-    iso = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 64))
-    zoned = F.when(text.rlike(OFFSET_SUFFIX), iso).otherwise(F.concat(iso, F.lit("Z")))
-    parsed = F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
-    return F.when(text.rlike(EVENT_TIME_PATTERN), parsed)
+    return F.expr(parse_event_time_sql(f"`{text}`"))
+
+
+def parse_date_prefix_sql(column: str) -> str:
+    """SQL text of :func:`parse_date_prefix` over ``column``."""
+    head = f"substring({column}, 1, 10)"
+    return f"CASE WHEN {head} RLIKE {_sql_literal(DATE_PATTERN)} THEN try_to_date({head}, 'yyyy-MM-dd') END"
 
 
-def parse_date_prefix(text: Column | str) -> Column:
+def parse_date_prefix(text: str = "user_created_on") -> Column:
     """Date in the first ten characters when they form a valid YYYY-MM-DD, else NULL."""
-    head = F.substring(_as_col(text), 1, 10)
-    return F.when(head.rlike(DATE_PATTERN), F.try_to_date(head, "yyyy-MM-dd"))
+    return F.expr(parse_date_prefix_sql(f"`{text}`"))
 
 
 def utc_date(ts: Column | str) -> Column:

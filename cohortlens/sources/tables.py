@@ -40,12 +40,27 @@ def publish_sql_view(spark: SparkSession, namespace: str, name: str, select_sql:
     return spark.table(f"`{namespace}`.`{name}`")
 
 
-def register_external(spark: SparkSession, namespace: str, name: str, path: str, root: str) -> DataFrame:
-    """Register Parquet files at ``path`` as the catalog table ``namespace.name``."""
+def register_external(
+    spark: SparkSession, namespace: str, name: str, path: str, root: str, partition_by: str | None = None
+) -> DataFrame:
+    """Register Parquet files at ``path`` as the catalog table ``namespace.name``.
+
+    With ``partition_by`` the table is partitioned by that folder column and
+    its partitions are discovered from the folders.
+    """
     ensure_namespace(spark, namespace, root)
-    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-    spark.sql(f"CREATE TABLE `{namespace}`.`{name}` USING parquet LOCATION '{path}'")
-    return spark.table(f"`{namespace}`.`{name}`")
+    qualified = f"`{namespace}`.`{name}`"
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    if partition_by is None:
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+    else:
+        schema = spark.read.option("mergeSchema", "true").parquet(path).schema
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(
+            f"CREATE TABLE {qualified} ({cols}) USING parquet PARTITIONED BY (`{partition_by}`) LOCATION '{path}'"
+        )
+        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+    return spark.table(qualified)
 
 
 def publish_table(
