@@ -228,3 +228,14 @@ JOIN ({STAGE_USERS_SQL}) u ON u.user_id = f.user_id
 DIM_USERS_SQL = STAGE_USERS_SQL
 FACT_EVENTS_SQL = STAGE_EVENTS_SQL
 FACT_DAILY_USER_EVENTS_SQL = DAILY_USER_EVENTS_SQL
+
+DEDUPE_EVENTS_SQL = r"""
+SELECT event_id, event_name, user_id, event_at, batch_id, loaded_at FROM (
+  SELECT r.event_id, r.event_name, r.user_id, s.event_at, r.batch_id, r.loaded_at,
+         row_number() OVER (PARTITION BY r.event_id
+                            ORDER BY r.loaded_at, r.batch_id, r.event_name NULLS LAST, r.user_id NULLS LAST,
+                                     r.event_at NULLS LAST) AS rn
+  FROM raw_events r POSITIONAL JOIN (""" + STAGE_EVENTS_SQL + r""") s
+  WHERE r.event_id IS NOT NULL)
+WHERE rn = 1
+"""
