@@ -458,6 +458,23 @@ def retention_by_platform(engagement: DataFrame, users: DataFrame) -> DataFrame:
     ).withColumn("retention_rate", ratio(F.col("retained"), F.col("users")))
 
 
+def retention_by_cohort_week_platform(engagement: DataFrame, users: DataFrame) -> DataFrame:
+    """Retention rate per sign-up week (Monday weeks) and sign-up platform.
+
+    Shows whether a platform's retention gap holds across cohorts. Each user's
+    creation date is reduced to one row per user before the join, so repeated
+    user rows cannot multiply engagement rows.
+    """
+    created = users.groupBy("user_id").agg(F.min("user_created_date").alias("user_created_date"))
+    rows = engagement.select("user_id", "creation_app_platform", "is_retained_4_weeks").join(created, "user_id", "left")
+    return rows.groupBy(
+        F.date_trunc("week", F.col("user_created_date")).cast("date").alias("cohort_week"), "creation_app_platform"
+    ).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if("is_retained_4_weeks").alias("retained"),
+    ).withColumn("retention_rate", ratio(F.col("retained"), F.col("users")))
+
+
 def retention_by_activity_days(engagement: DataFrame, days_col: str, out_col: str = "login_days") -> DataFrame:
     """Retention rate by the number of first-week days with an event type."""
     return engagement.groupBy(F.col(days_col).alias(out_col)).agg(

@@ -127,6 +127,11 @@ def retention_by_platform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.retention_by_platform(p.engagement(), p.stage_users)
 
 
+def retention_by_cohort_week_platform_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return usage.retention_by_cohort_week_platform(p.engagement(), p.stage_users)
+
+
 def retention_by_first_week_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
     login_days = feature_columns(p.events[0], p.days)[1]
@@ -471,6 +476,14 @@ SELECT ee.creation_app_platform, any_value(su.creation_app_source) AS creation_a
 FROM ee LEFT JOIN su USING (user_id) GROUP BY 1
 """
 
+RETENTION_BY_COHORT_WEEK_PLATFORM_SQL = f"""
+WITH {_EE}, {_SU}, created AS (SELECT user_id, min(user_created_date) AS d FROM su GROUP BY 1)
+SELECT CAST(date_trunc('week', created.d) AS DATE) AS cohort_week, ee.creation_app_platform,
+       CAST(count(*) AS BIGINT) AS users, CAST(count_if(ee.is_retained_4_weeks) AS BIGINT) AS retained,
+       count_if(ee.is_retained_4_weeks) / count(*) AS retention_rate
+FROM ee LEFT JOIN created USING (user_id) GROUP BY 1, 2
+"""
+
 RETENTION_BY_FIRST_WEEK_ACTIVITY_SQL = f"""
 WITH {_EE}
 SELECT cnt_days_log_in_to_app_f7d AS login_days, CAST(count(*) AS BIGINT) AS users,
