@@ -250,6 +250,33 @@ def session_stats_daily(sessions: DataFrame, start: dt.date, end: dt.date) -> Da
 # ------------------------------------------------------------ event volume
 
 
+def session_stats_by_platform(sessions: DataFrame, users: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Sessions, distinct users, mean length and mean events per session-start day and sign-up platform.
+
+    Sessions are first folded to one row per user and day, so a user with
+    very many sessions reaches the join with the user table as at most one
+    row per day; the platform side is one row per user.
+    """
+    platform = users.groupBy("user_id").agg(F.min("creation_app_platform").alias("creation_app_platform"))
+    day = utc_date("session_start")
+    dur = (F.unix_micros("session_end") - F.unix_micros("session_start")) / 1e6
+    per_user_day = (
+        sessions.where((day >= F.lit(start)) & (day < F.lit(end)))
+        .groupBy("user_id", day.alias("session_date"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(dur).alias("dur"), F.sum("events").alias("ev"))
+    )
+    return (
+        per_user_day.join(platform, "user_id", "left")
+        .groupBy("session_date", "creation_app_platform")
+        .agg(
+            F.sum("n").cast("bigint").alias("sessions"),
+            F.count(F.lit(1)).alias("users"),
+            (F.sum("dur") / F.sum("n")).alias("mean_duration_seconds"),
+            (F.sum("ev") / F.sum("n")).alias("mean_events"),
+        )
+    )
+
+
 def hourly_event_volume(staged: DataFrame, events: Sequence[str]) -> DataFrame:
     """Events and distinct users per UTC hour and event group (catalog name or 'other')."""
     group = F.when(F.col("event_name").isin(*events), F.col("event_name")).otherwise(F.lit("other"))

@@ -74,6 +74,11 @@ def session_stats_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.session_stats_daily(user_sessions_job(spark, data_dir), PERIOD_START, PERIOD_END)
 
 
+def session_stats_by_platform_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _p(spark, data_dir)
+    return usage.session_stats_by_platform(user_sessions_job(spark, data_dir), p.stage_users, PERIOD_START, PERIOD_END)
+
+
 def hourly_event_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
     return usage.hourly_event_volume(p.stage_events, p.events)
@@ -365,6 +370,19 @@ WHERE CAST(timezone('UTC', session_start) AS DATE) >= DATE '2025-03-03'
 GROUP BY 1
 """
 
+SESSION_STATS_BY_PLATFORM_SQL = f"""
+WITH sess AS ({USER_SESSIONS_SQL}), {_SU},
+plat AS (SELECT user_id, min(creation_app_platform) AS creation_app_platform FROM su GROUP BY 1)
+SELECT CAST(timezone('UTC', session_start) AS DATE) AS session_date, plat.creation_app_platform,
+       CAST(count(*) AS BIGINT) AS sessions, CAST(count(DISTINCT sess.user_id) AS BIGINT) AS users,
+       avg(epoch(session_end) - epoch(session_start)) AS mean_duration_seconds,
+       avg(events) AS mean_events
+FROM sess LEFT JOIN plat USING (user_id)
+WHERE CAST(timezone('UTC', session_start) AS DATE) >= DATE '2025-03-03'
+  AND CAST(timezone('UTC', session_start) AS DATE) < DATE '2025-04-09'
+GROUP BY 1, 2
+"""
+
 _CATALOG_LIST = ", ".join(f"'{e}'" for e in EVENT_NAMES)
 
 HOURLY_EVENT_VOLUME_SQL = f"""
