@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that stands for a NULL part, so that NULL and '' never collide.
+# Text that stands for a NULL part, so that NULL and '' never collide. The value
+# is the usual sentinel of SQL surrogate-key macros, so keys equal those of
+# tables built that way.
 NULL_PART = "_dbt_utils_surrogate_key_null_"
 
 
