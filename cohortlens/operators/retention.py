@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -209,10 +210,22 @@ class RetentionModel:
 
 
 def fit_logistic(train: DataFrame, prep: Preprocessing, C: float = 1.0, max_iter: int = 1000, tol: float = 1e-10) -> RetentionModel:
-    """Fit the L2-regularized logistic regression on the preprocessed training rows."""
-    data = prep.transform(train).withColumn("features", array_to_vector("features"))
+    """Fit the L2-regularized logistic regression on the preprocessed training rows.
+
+    The optimizer passes over the rows once per iteration, so the prepared
+    label and feature vectors are persisted (spilling to disk when memory is
+    short) instead of re-running the join and transform each time. A lost
+    executor's blocks are recomputed from the stored input.
+    """
+    data = (
+        prep.transform(train)
+        .withColumn("features", array_to_vector("features"))
+        .select("label", "features")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     n = data.count()
     if n == 0:
+        data.unpersist()
         raise ValueError("no training rows")
     lr = LogisticRegression(
         featuresCol="features",
@@ -224,7 +237,11 @@ def fit_logistic(train: DataFrame, prep: Preprocessing, C: float = 1.0, max_iter
         maxIter=max_iter,
         tol=tol,
     )
-    return RetentionModel(prep, lr.fit(data), n)
+    try:
+        model = lr.fit(data)
+    finally:
+        data.unpersist()
+    return RetentionModel(prep, model, n)
 
 
 def accuracy(scored: DataFrame) -> float | None:

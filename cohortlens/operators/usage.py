@@ -527,26 +527,77 @@ def cohort_profile(engagement: DataFrame, features: Sequence[str], label: str =
     )
 
 
+def _pair_sums(columns: int):
+    """Per-task partial sums of every column pair, for :func:`feature_correlation`.
+
+    For each pair (a, b) over the rows where both are present: the row count,
+    the sums of a and b, of their squares and of their product. One matrix
+    product per Arrow batch gives all pairs at once; every task emits one row
+    per pair (zeros when it saw no rows).
+    """
+    a_idx = [i for i in range(columns) for _ in range(i + 1, columns)]
+    b_idx = [j for i in range(columns) for j in range(i + 1, columns)]
+
+    def partial(batches):
+        import numpy as np
+        import pandas as pd
+
+        g_mm = np.zeros((columns, columns))
+        g_vm = np.zeros((columns, columns))
+        g_sm = np.zeros((columns, columns))
+        g_vv = np.zeros((columns, columns))
+        for pdf in batches:
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan)
+            present = (~np.isnan(x)).astype("float64")
+            v = np.nan_to_num(x, nan=0.0)
+            g_mm += present.T @ present
+            g_vm += v.T @ present
+            g_sm += (v * v).T @ present
+            g_vv += v.T @ v
+        a, b = np.array(a_idx, dtype="int32"), np.array(b_idx, dtype="int32")
+        yield pd.DataFrame(
+            {
+                "a": a,
+                "b": b,
+                "n": g_mm[a, b],
+                "sa": g_vm[a, b],
+                "sb": g_vm[b, a],
+                "saa": g_sm[a, b],
+                "sbb": g_sm[b, a],
+                "sab": g_vv[a, b],
+            }
+        )
+
+    return partial
+
+
 def feature_correlation(engagement: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every column pair, over rows where both are present.
 
-    One aggregation pass computes every pair's count and correlation.
+    One pass over the rows: each task folds its rows into per-pair sums with
+    a matrix product, and a groupBy over the pairs (a few hundred rows per
+    task, whatever the table size) adds them up. A wide aggregate with one
+    ``corr`` per pair would give the same numbers but its plan grows with the
+    square of the column count. The correlation is NULL when a pair has no
+    rows or either side has no variance on the shared rows.
     """
-    nums = engagement.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [F.count_if(both).alias(f"n{i}"), F.corr(a, b).alias(f"r{i}")]
-    stats = nums.agg(*aggs)
-    stack = "stack({n}, {args}) as (feature_a, feature_b, rows, correlation)".format(
-        n=len(pairs), args=", ".join(f"'{a}', '{b}', n{i}, r{i}" for i, (a, b) in enumerate(pairs))
-    )
-    out = stats.select(F.expr(stack))
-    corr = F.col("correlation")
-    return out.select(
-        "feature_a",
-        "feature_b",
-        F.col("rows").cast("bigint").alias("rows"),
-        F.when(F.isnan(corr), F.lit(None)).otherwise(corr).cast("double").alias("correlation"),
+    cols = list(columns)
+    nums = engagement.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    schema = "a int, b int, n double, sa double, sb double, saa double, sbb double, sab double"
+    sums = (
+        nums.mapInPandas(_pair_sums(len(cols)), schema)
+        .groupBy("a", "b")
+        .agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
+    )
+    names = F.array(*[F.lit(c) for c in cols])
+    n, sa, sb = F.col("n"), F.col("sa"), F.col("sb")
+    var_a = n * F.col("saa") - sa * sa
+    var_b = n * F.col("sbb") - sb * sb
+    cov = n * F.col("sab") - sa * sb
+    corr = F.when((n > 0) & (var_a > 0) & (var_b > 0), cov / F.sqrt(var_a * var_b))
+    return sums.select(
+        F.element_at(names, F.col("a") + 1).alias("feature_a"),
+        F.element_at(names, F.col("b") + 1).alias("feature_b"),
+        n.cast("bigint").alias("rows"),
+        F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).cast("double").alias("correlation"),
     )
