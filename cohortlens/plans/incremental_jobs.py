@@ -79,8 +79,14 @@ def replay_daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the replayed table from scratch over all rows, replacing every partition."""
-    p, table = replayed_table(spark, data_dir, "full_refresh_daily")
+    """Rebuild a stored table from scratch over all rows, replacing every partition.
+
+    A full refresh discards whatever the table held, so it starts from the
+    stored state of an earlier build; any earlier state gives the same table.
+    """
+    p = EngagementPipeline(spark, data_dir)
+    _, table = _table(spark, "full_refresh_daily")
+    _stored_state(p, table)
     refresh_daily(table, p.raw.raw_events, p.stage_users, p.events, PERIOD_START, PERIOD_END, full_refresh=True)
     return table.rows(p.events)
 
