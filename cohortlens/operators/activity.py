@@ -57,16 +57,19 @@ def user_day_grid(users: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
-def count_events_by_day(staged: DataFrame, events: Sequence[str]) -> DataFrame:
-    """Per (UTC date, user): all events and one count per catalog name."""
+def count_events_by_day(staged: DataFrame, events: Sequence[str], drop_undated: bool = True) -> DataFrame:
+    """Per (UTC date, user): all events and one count per catalog name.
+
+    With ``drop_undated=False`` rows whose time did not parse are kept as one
+    group per user with a NULL date, for callers that drop them by a join.
+    """
     counts = [F.count(F.lit(1)).alias("cnt_total_events")] + [
         F.count_if(F.col("event_name") == F.lit(e)).alias(count_column(e)) for e in events
     ]
-    return (
-        staged.where(F.col("event_at").isNotNull() & F.col("user_id").isNotNull())
-        .groupBy(utc_date("event_at").alias("reporting_date"), "user_id")
-        .agg(*counts)
-    )
+    rows = staged.where(F.col("user_id").isNotNull())
+    if drop_undated:
+        rows = rows.where(F.col("event_at").isNotNull())
+    return rows.groupBy(utc_date("event_at").alias("reporting_date"), "user_id").agg(*counts)
 
 
 def daily_event_counts(
@@ -99,7 +102,12 @@ def daily_user_events(
     generates nor aggregates older days.
     """
     low = max(start, grid_from) if grid_from is not None else start
-    counts = daily_event_counts(raw_events, events, low, end)
+    # Only the pushed-down text window limits the events here. The grid holds
+    # in-range dates only, so the left join drops counts of other dates and of
+    # unparsed times; filtering on the parsed time before the aggregate would
+    # evaluate the parse once per predicate instead of once per event.
+    staged = stage_events(restrict_event_text(raw_events, low, end))
+    counts = count_events_by_day(staged, events, drop_undated=False)
     grid = user_day_grid(users, low, end)
     if grid_from is not None:
         grid = grid.where(F.col("reporting_date") >= F.lit(low))
