@@ -106,7 +106,8 @@ def family_links(table: pa.Table) -> pa.Table:
     ``probe`` rows are compared with every row: the leader in the first pass,
     sets that their leader does not link in the second. The rows left without a
     link to the leader are compared with all rows of the part as well. Returns
-    links (a, b) and, with b null, the sets that the leader does not link.
+    each linked set a with the least set b that links within the part reach and,
+    with b null, the sets that the leader does not link.
     """
     keys, first = np.unique(table["shingle_set"].to_numpy(), return_index=True)
     sets = [np.frombuffer(table["shingles"][int(k)].as_buffer(), dtype=np.uint64) for k in first]
@@ -114,11 +115,12 @@ def family_links(table: pa.Table) -> pa.Table:
     sizes = np.array([len(x) for x in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     codes, others = np.unique(np.concatenate(sets), return_inverse=True)
-    a, b = [], []
+    group = np.arange(len(keys))
+    unlinked = []
     leader = table["leader"][0].as_py()
     second_pass = table["second"][0].as_py()
     near = np.zeros(len(keys), dtype=bool)
-    order = sorted(range(len(keys)), key=lambda k: (keys[k] != leader, keys[k]))
+    order = sorted(range(len(keys)), key=lambda k: keys[k] != leader)
     for k in order:
         alone = not near[k] and not second_pass
         if keys[k] not in probes and not alone:
@@ -129,11 +131,14 @@ def family_links(table: pa.Table) -> pa.Table:
             near = found.copy()
             near[k] = True
         elif alone:
-            a.append(int(keys[k]))
-            b.append(None)
-        a += [int(keys[k])] * int(found.sum())
-        b += keys[found].tolist()
-    return pa.table({"leader": pa.array([leader] * len(a), pa.int64()), "a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            unlinked.append(k)
+        found[k] = True
+        joined = np.unique(group[found])
+        group[np.isin(group, joined)] = joined[0]
+    linked = np.flatnonzero(group != np.arange(len(keys)))
+    a = np.concatenate([keys[linked], keys[unlinked]])
+    b = pa.array(np.concatenate([keys[group[linked]], keys[unlinked]]), mask=np.arange(len(a)) >= len(linked))
+    return pa.table({"leader": pa.array(np.full(len(a), leader)), "a": pa.array(a), "b": b})
 
 
 def links(sketch: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
@@ -151,7 +156,7 @@ def links(sketch: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
     wanted = members.select("shingle_set").union(members.select("leader")).distinct()
     rows = sketch.join(wanted, "shingle_set").groupBy("shingle_set").agg(F.min("row").alias("row"), F.min("n_shingles").alias("n_shingles"))
     rows = tables.stored(rows, folder, "rows")
-    texts = tables.numbered(documents, "text").join(rows.select("row"), "row", "left_semi").select("text")
+    texts = tables.numbered(documents, "text").join(tables.if_small(rows.select("row")), "row", "left_semi").select("text")
     sets = tables.stored(texts.mapInArrow(shingle_sets, SETS), folder, "sets")
 
     parts = (

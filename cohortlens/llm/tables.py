@@ -32,6 +32,14 @@ def numbered(documents: DataFrame, *columns: str) -> DataFrame:
     return documents.select(F.monotonically_increasing_id().alias("row"), *columns)
 
 
+def if_small(stored_rows: DataFrame, limit: int = 2_000_000) -> DataFrame:
+    """Broadcast a stored table of one number a row up to ``limit`` rows (about 50 MB).
+
+    A larger one is returned as it is, and joins by a shuffle.
+    """
+    return F.broadcast(stored_rows) if stored_rows.count() <= limit else stored_rows
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     session.prepare(spark)
     return session.run_dir(spark, name)
