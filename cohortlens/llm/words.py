@@ -16,8 +16,8 @@ SPACES = b" \t\n\x0b\x0c\r"
 # Bytes of text handled at once; bounds the memory of the arrays below.
 BLOCK_BYTES = 1 << 18
 
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[list(SPACES)] = True
+IS_SPACE = np.zeros(256, dtype=bool)
+IS_SPACE[list(SPACES)] = True
 _CODES = np.random.default_rng(20_011).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER_CODES = _CODES.copy()
 _LOWER_CODES[ord("A") : ord("Z") + 1] = _CODES[ord("a") : ord("z") + 1]
@@ -55,7 +55,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_bounds(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each word of ``data``; no word crosses a row boundary."""
-    inside = ~_IS_SPACE[data]
+    inside = ~IS_SPACE[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -92,7 +92,8 @@ def hashed_windows(column: pa.Array, width: int, lower: bool = False) -> Iterato
     for at, to in blocks(bounds):
         base, end = bounds[at], bounds[to]
         if end - base > 2 * BLOCK_BYTES:
-            words = np.concatenate([*long_row(data[base:end], lower)])
+            none = np.zeros(0, dtype=np.int64)
+            words = np.concatenate([hash_spans(x, *word_bounds(x, none), lower) for x in long_row(data[base:end])])
             cuts = np.array([0, len(words)])
         else:
             part, rows = data[base:end], bounds[at : to + 1] - base
@@ -104,22 +105,35 @@ def hashed_windows(column: pa.Array, width: int, lower: bool = False) -> Iterato
             yield at + k, joined[first : last - width + 1] if last - first >= width else windows(words[first:last], width)
 
 
-def long_row(data: np.ndarray, lower: bool) -> Iterator[np.ndarray]:
-    """Word hashes of one long text, in blocks that end between words."""
-    at, none = 0, np.zeros(0, dtype=np.int64)
+def long_row(data: np.ndarray) -> Iterator[np.ndarray]:
+    """Parts of one long text, cut between words."""
+    at = 0
     while at < len(data):
         to = min(len(data), at + BLOCK_BYTES)
         while to < len(data):
-            spaces = np.flatnonzero(_IS_SPACE[data[at:to]])
+            spaces = np.flatnonzero(IS_SPACE[data[max(at, to - BLOCK_BYTES) : to]])
             if len(spaces):
-                to = at + int(spaces[-1]) + 1
+                to = max(at, to - BLOCK_BYTES) + int(spaces[-1]) + 1
                 break
             to = min(len(data), to + BLOCK_BYTES)
-        part = data[at:to]
-        yield hash_spans(part, *word_bounds(part, none), lower)
+        yield data[at:to]
         at = to
 
 
+def segments(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Text of rows ``at`` to ``to`` with the rows' bounds in it.
+
+    A long row comes in several segments, so sums over rows add up.
+    """
+    for at, to in blocks(bounds):
+        part = data[bounds[at] : bounds[to]]
+        if len(part) <= 2 * BLOCK_BYTES:
+            yield at, to, part, bounds[at : to + 1] - bounds[at]
+        else:
+            for cut in long_row(part):
+                yield at, to, cut, np.array([0, len(cut)])
+
+
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash of every window of ``width`` consecutive words, by its first word."""
     n = min(width, len(hashes))
