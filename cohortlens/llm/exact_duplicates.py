@@ -177,6 +177,13 @@ def exact_duplicates(documents: DataFrame, key=text_key) -> DataFrame:
     )
 
 
+def without_copies(documents: DataFrame) -> DataFrame:
+    """Rows of ``documents``, all columns, with one row of each text."""
+    dropped = exact_duplicates(documents).filter("not kept").select("row")
+    folder = tables.run_folder(documents.sparkSession, "copies")
+    return tables.without(documents, tables.stored(dropped, folder, "dropped"))
+
+
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row that stays for every document of the table ``documents``."""
     return exact_duplicates(tables.read(spark, data_dir, "documents")).drop("row")

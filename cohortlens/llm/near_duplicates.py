@@ -194,8 +194,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     lower-cased words, have a Jaccard similarity of 0.75 or more. A text of
     fewer words is one shingle; an empty or null text has none and stays alone.
     Returns row, doc_id, n_shingles, component_id (the least doc_id that links
-    reach) and kept, true where the two are equal. Repeated rows share a
-    component; other columns are ignored; an empty table gives an empty result.
+    reach), kept, true where the two are equal, and first, true for one row of
+    each component. Repeated rows share a component; other columns are ignored;
+    an empty table gives an empty result.
     """
     spark = documents.sparkSession
     folder = tables.run_folder(spark, "near-duplicates")
@@ -205,13 +206,27 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     joined = rows.join(roots.withColumnRenamed("node", "shingle_set"), "shingle_set", "left").withColumn(
         "root", F.coalesce("root", "shingle_set")
     )
-    first = joined.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    first = joined.filter("root is not null").groupBy("root").agg(
+        F.min("doc_id").alias("component_id"), F.coalesce(F.min_by("row", "doc_id"), F.min("row")).alias("first_row")
+    )
     component = F.coalesce("component_id", "doc_id")
     return joined.join(first, "root", "left").select(
-        "row", "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+        "row",
+        "doc_id",
+        "n_shingles",
+        component.alias("component_id"),
+        F.col("doc_id").eqNullSafe(component).alias("kept"),
+        (F.col("row") == F.coalesce("first_row", "row")).alias("first"),
     )
 
 
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """Rows of ``documents``, all columns, with one row of each component."""
+    dropped = near_duplicates(documents).filter("not first").select("row")
+    folder = tables.run_folder(documents.sparkSession, "near-copies")
+    return tables.without(documents, tables.stored(dropped, folder, "dropped"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every document of the table ``documents``."""
-    return near_duplicates(tables.read(spark, data_dir, "documents")).drop("row")
+    return near_duplicates(tables.read(spark, data_dir, "documents")).drop("row", "first")

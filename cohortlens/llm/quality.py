@@ -142,6 +142,20 @@ def quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("probability") >= KEEP_PROBABILITY))
 
 
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of ``documents``, all columns, that the rules and the model keep."""
+    run = measure(*fit(*learning.labelled_sample(documents, labels, F.col("quality"), TRAINING_ROWS)))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = next(run(iter([batch.select(["text"])])))
+            n_words, repeats, likely = (found[name].to_numpy() for name in ("n_words", "n_repeat_words", "probability"))
+            failed = (n_words < MIN_WORDS) | (100 * repeats > REPEAT_PERCENT * n_words)
+            yield batch.filter(pa.array(~failed & (likely >= KEEP_PROBABILITY)))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict for every document of the table ``documents``."""
     found = quality(tables.read(spark, data_dir, "documents"), tables.read(spark, data_dir, "labels"))

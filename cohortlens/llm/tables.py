@@ -32,6 +32,12 @@ def numbered(documents: DataFrame, *columns: str) -> DataFrame:
     return documents.select(F.monotonically_increasing_id().alias("row"), *columns)
 
 
+def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Rows of ``documents``, all columns, but for the stored row numbers ``dropped``."""
+    whole = documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    return whole.join(if_small(dropped), "row", "left_anti").select("document.*")
+
+
 def if_small(stored_rows: DataFrame, limit: int = 2_000_000) -> DataFrame:
     """Broadcast a stored table of one number a row up to ``limit`` rows (about 50 MB).
 

@@ -29,7 +29,7 @@ RECORDS = "record long, chunk int, chunks int, page_id long, record_type string,
 
 
 def chunks(payload: bytes) -> Iterator[bytes]:
-    """Cut a payload into chunks that do not hold the line that begins a record."""
+    """Cut a payload one by one into chunks that do not hold the line that begins a record."""
     at = 0
     while True:
         end = min(len(payload), at + CHUNK_BYTES)
@@ -47,12 +47,17 @@ def record_text(fields: dict[str, object], data: bytes) -> bytes:
 
 
 def write_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    out, held = [], 0
+
+    def records() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["value"])
+
     for batch in batches:
         for row in (batch.slice(k, 1).to_pylist()[0] for k in range(len(batch))):
             revisit = row["record_type"] == "revisit"
-            parts = [b""] if revisit else [*chunks((row["html"] or "").encode())]
-            out = []
-            for n, data in enumerate(parts):
+            payload = b"" if revisit else (row["html"] or "").encode()
+            total = sum(1 for _ in chunks(payload))
+            for n, data in enumerate(chunks(payload)):
                 fields = {
                     "WARC-Type": row["record_type"] if n == 0 else "continuation",
                     "WARC-Record-ID": f"<urn:record:{row['record']}:{n}>",
@@ -63,10 +68,15 @@ def write_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     "WARC-Refers-To": row["refers_to"],
                     "WARC-Segment-Number": n + 1,
                     "WARC-Segment-Origin-ID": f"<urn:record:{row['record']}:0>" if n else None,
-                    "WARC-Segment-Total": len(parts),
+                    "WARC-Segment-Total": total,
                 }
                 out.append(record_text(fields, data))
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["value"])
+                held += len(out[-1])
+                if held >= CHUNK_BYTES:
+                    yield records()
+                    out, held = [], 0
+    if out:
+        yield records()
 
 
 def parse_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
