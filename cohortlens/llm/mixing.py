@@ -23,7 +23,7 @@ from cohortlens.llm.quality import GRAM_SLOTS, gram_slots, row_sums
 
 # Labelled documents that the classifier is fitted on.
 TRAINING_ROWS = 3000
-STEPS, TOLERANCE = 50, 1e-6
+STEPS, TOLERANCE = 50, 1e-4
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 
 
@@ -91,10 +91,13 @@ def fit_steps(read: DataFrame, shares: np.ndarray, least: float) -> list[np.ndar
     target = shares * (held / shares).max()
     inverse = np.linalg.pinv(moments)
     steps: list[np.ndarray] = []
+    last = np.full(n, np.inf)
     while len(steps) < STEPS:
         gap = _sums(read, n, lambda tokens, likely, steps=steps: (tokens * rates(likely, steps, least)) @ likely) - target
-        if np.abs(gap).max() <= TOLERANCE * max(1, target.sum()):
+        # Where the bound keeps a domain above its target, the gap stops changing.
+        if min(np.abs(gap).max(), np.abs(gap - last).max()) <= TOLERANCE * max(1, target.sum()):
             break
+        last = gap
         steps = [*steps, inverse @ gap]
     return steps
 

@@ -11,6 +11,7 @@ logarithmic time. Pieces then look up their place by length and rank.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -24,8 +25,8 @@ from cohortlens.llm import tables, words
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = b"\0\0\0\0"
-# Chunks whose ids a task remembers (about 200 MB); beyond that it starts anew.
-MEMO_CHUNKS = 1_000_000
+# Chunks whose ids a task remembers (about 150 MB); the newest go first, as common ones come early.
+MEMO_CHUNKS = 800_000
 # Stands between chunks that are tokenized in one call; a token of its own.
 MARK = "\x01"
 _PUNCTUATION = b".,;:!?#$%&*()-|\""
@@ -45,6 +46,7 @@ class ChunkTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.memo: dict[bytes, bytes] = {}
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
 
@@ -66,18 +68,27 @@ class ChunkTokenizer:
             stem = chunk.rstrip(_PUNCTUATION)
             plain[chunk] = (stem.lower(), chunk[len(stem) :]) if stem.isalpha() else (chunk, b"")
         new = [*{part for parts in plain.values() for part in parts if part}.difference(self.memo)]
+        # The model alone is faster; for lower-case ASCII words the steps before it change nothing.
+        word = [x for x in new if x.isalpha() and x.islower()]
+        self.memo.update((x, array("I", [t.id for t in self.model.tokenize(x.decode())]).tobytes()) for x in word)
+        new = [x for x in new if x not in self.memo]
         for at in range(0, len(new), 5000):
             part = new[at : at + 5000]
             self.memo.update(zip(part, self.encode(part), strict=True))
         self.memo.update((chunk, self.memo[stem] + (self.memo[tail] if tail else b"")) for chunk, (stem, tail) in plain.items())
 
-    def ids(self, text: bytes) -> bytes:
-        chunks = text.split()
-        if len(self.memo) > MEMO_CHUNKS:
-            self.memo.clear()
-        if new := set(chunks).difference(self.memo):
-            self.learn(new)
-        return b"".join(map(self.memo.__getitem__, chunks))
+    def ids(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of each text; what the texts hold anew is tokenized together."""
+        chunks = [text.split() for text in texts]
+        found = [[*map(self.memo.get, row)] for row in chunks]
+        missing = [[k for k, ids in enumerate(row) if ids is None] for row in found]
+        self.learn({row[k] for row, at in zip(chunks, missing, strict=True) for k in at})
+        for row, ids, at in zip(chunks, found, missing, strict=True):
+            for k in at:
+                ids[k] = self.memo[row[k]]
+        while len(self.memo) > MEMO_CHUNKS:
+            self.memo.popitem()
+        return [b"".join(ids) for ids in found]
 
 
 _TOKENIZERS: dict[str, ChunkTokenizer] = {}
@@ -92,12 +103,13 @@ def cut_pieces(tokenizer: str, keep_ids: bool):
         seen = [0] * (SEQUENCE_TOKENS + 1)
         size = 4 * SEQUENCE_TOKENS
         for whole in batches:
-            for first in range(0, len(whole), 1000):
-                batch = whole.slice(first, 1000)
+            for first in range(0, len(whole), 200):
+                batch = whole.slice(first, 200)
                 data, bounds = words.text_bytes(batch["text"])
                 rows, ids = [], []
-                for k, doc_id in enumerate(batch["doc_id"].to_pylist()):
-                    tokens = encoder.ids(data[bounds[k] : bounds[k + 1]].tobytes()) + END_OF_TEXT
+                encoded = encoder.ids([data[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
+                for doc_id, tokens in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+                    tokens += END_OF_TEXT
                     for piece, at in enumerate(range(0, len(tokens), size)):
                         held = tokens[at : at + size]
                         n = len(held) // 4
