@@ -45,12 +45,12 @@ def disallowed_event_names(staged: DataFrame, events: Sequence[str]) -> DataFram
 
 def unknown_event_names(raw_events: DataFrame, events: Sequence[str]) -> DataFrame:
     """Raw names outside the catalog (NULL included) with the catalog name each matches
-    after trimming and lower-casing."""
+    after trimming all white space and lower-casing."""
     outside = raw_events.where(F.col("event_name").isNull() | ~F.col("event_name").isin(*events))
     counts = outside.groupBy("event_name").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")
     )
-    cleaned = F.lower(F.trim(F.col("event_name")))
+    cleaned = F.lower(F.regexp_replace("event_name", r"^[\s\x0B]+|[\s\x0B]+$", ""))
     match = F.lit(None).cast("string")
     for e in reversed(list(events)):
         match = F.when(cleaned == F.lit(e), F.lit(e)).otherwise(match)

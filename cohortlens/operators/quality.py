@@ -50,7 +50,7 @@ def accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame
 
 def relationships(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL ``col`` has no matching ``parent.field``."""
-    keys = parent.select(F.col(field).alias("_parent_key")).distinct()
+    keys = parent.select(F.col(field).alias("_parent_key"))
     return child.where(F.col(col).isNotNull()).join(
         keys, F.col(col) == F.col("_parent_key"), "left_anti"
     )

@@ -241,6 +241,8 @@ def fit_logistic(train: DataFrame, prep: Preprocessing, C: float = 1.0, max_iter
         model = lr.fit(data)
     finally:
         data.unpersist()
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the fit did not converge in {max_iter} iterations")
     return RetentionModel(prep, model, n)
 
 

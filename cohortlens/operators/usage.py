@@ -181,54 +181,44 @@ def weekly_cohort_retention(daily: DataFrame, users: DataFrame, start: dt.date,
 
 
 def known_user_events(staged: DataFrame, users: DataFrame) -> DataFrame:
-    """Staged events with a time whose user id is exactly a staged user's id."""
+    """Timed events of staged users, folded to one row per user, minute and event name.
+
+    The fold comes before the join, so what an account adds to it is bounded by
+    the time it was active, not by how many events it sent. Columns: user_id,
+    event_name, first_at, last_at and events.
+    """
     ids = users.select("user_id").distinct()
-    return staged.where(F.col("event_at").isNotNull()).join(ids, "user_id", "left_semi")
+    folded = (
+        staged.where(F.col("event_at").isNotNull())
+        .groupBy("user_id", F.date_trunc("minute", "event_at").alias("minute"), "event_name")
+        .agg(F.min("event_at").alias("first_at"), F.max("event_at").alias("last_at"), F.count(F.lit(1)).alias("events"))
+    )
+    return folded.drop("minute").join(ids, "user_id", "left_semi")
 
 
 def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Split each user's events into sessions separated by more than ``gap_seconds``.
+    """Split each user's folded events into sessions more than ``gap_seconds`` apart.
 
-    Two levels keep every task small: events are first sessionized within each
-    (user, UTC hour), which spreads a heavy account over its hours; the
-    per-hour fragments (bounded by the time span, not the event count) are
-    then chained across hour boundaries per user with the same gap rule.
+    Exact for gaps of a minute or more: events of one minute are never parted.
     """
-    gap = gap_seconds * 1_000_000
-    us = F.unix_micros("event_at")
-    ev = events.select("user_id", "event_at", "event_name").withColumn(
-        "hour", F.date_trunc("hour", "event_at")
-    )
-    in_hour = Window.partitionBy("user_id", "hour").orderBy("event_at")
-    fragments = (
-        ev.withColumn("prev", F.lag(us).over(in_hour))
-        .withColumn("brk", F.when(F.col("prev").isNull() | (us - F.col("prev") > gap), 1).otherwise(0))
-        .withColumn("frag", F.sum("brk").over(in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy("user_id", "hour", "frag")
-        .agg(
-            F.min("event_at").alias("fstart"),
-            F.max("event_at").alias("fend"),
-            F.count(F.lit(1)).alias("fevents"),
-            F.collect_set("event_name").alias("fnames"),
-        )
-    )
-    per_user = Window.partitionBy("user_id").orderBy("fstart", "hour", "frag")
-    chained = (
-        fragments.withColumn("prev_end", F.lag(F.unix_micros("fend")).over(per_user))
-        .withColumn(
-            "brk",
-            F.when(
-                F.col("prev_end").isNull() | (F.unix_micros("fstart") - F.col("prev_end") > gap), 1
-            ).otherwise(0),
-        )
-        .withColumn("sid", F.sum("brk").over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    )
-    return chained.groupBy("user_id", "sid").agg(
-        F.min("fstart").alias("session_start"),
-        F.max("fend").alias("session_end"),
-        F.sum("fevents").cast("bigint").alias("events"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("fnames")))).cast("bigint").alias("distinct_names"),
-    ).drop("sid")
+    if gap_seconds < 60:
+        raise ValueError("sessions need a gap of a minute or more")
+    ordered = Window.partitionBy("user_id").orderBy("first_at", "last_at", "event_name")
+    before = F.max("last_at").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    waited = F.unix_micros("first_at") - F.unix_micros(before)
+    starts = F.when(waited <= gap_seconds * 1_000_000, 0).otherwise(1)
+    numbered = events.withColumn("starts", starts).withColumn(
+        "session", F.sum("starts").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    by_name = numbered.groupBy("user_id", "session", "event_name").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("events").alias("events")
+    )
+    return by_name.groupBy("user_id", "session").agg(
+        F.min("first_at").alias("session_start"),
+        F.max("last_at").alias("session_end"),
+        F.sum("events").cast("bigint").alias("events"),
+        F.count("event_name").alias("distinct_names"),
+    ).drop("session")
 
 
 def session_stats_daily(sessions: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -315,11 +305,11 @@ def top_active_users(events: DataFrame, start: dt.date, end: dt.date, k: int = 1
 
     A global top-k: each task keeps its own best ``k`` and only those are merged.
     """
-    day = utc_date("event_at")
+    day = utc_date("first_at")
     counts = (
         events.where((day >= F.lit(start)) & (day < F.lit(end)))
         .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("events"))
+        .agg(F.sum("events").alias("events"))
     )
     top = counts.orderBy(F.desc("events"), F.asc("user_id")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("events"), F.asc("user_id")))
@@ -329,10 +319,10 @@ def top_active_users(events: DataFrame, start: dt.date, end: dt.date, k: int = 1
 def user_first_last_seen(events: DataFrame) -> DataFrame:
     """First and last event time, events and distinct active UTC days per user."""
     return events.groupBy("user_id").agg(
-        F.min("event_at").alias("first_event_at"),
-        F.max("event_at").alias("last_event_at"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct(utc_date("event_at")).alias("active_days"),
+        F.min("first_at").alias("first_event_at"),
+        F.max("last_at").alias("last_event_at"),
+        F.sum("events").alias("events"),
+        F.count_distinct(utc_date("first_at")).alias("active_days"),
     )
 
 

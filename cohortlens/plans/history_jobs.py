@@ -12,7 +12,7 @@ from cohortlens.sources.raw import RawTables
 from cohortlens.sources.tables import VersionedTable
 
 # The moment of the point-in-time label lookup.
-LABEL_AS_OF = dt.datetime(2025, 4, 20, 0, 0)
+LABEL_AS_OF = dt.datetime(2025, 4, 20, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:

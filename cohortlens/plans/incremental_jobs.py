@@ -40,7 +40,7 @@ def _loaded_by(raw: DataFrame, moment: dt.datetime) -> DataFrame:
 
 def _stored_state(p: EngagementPipeline, table: DailyTable) -> None:
     """The table as built with end ``STORED_END`` from rows loaded by its midnight."""
-    visible = _loaded_by(p.raw.raw_events, dt.datetime.combine(STORED_END, dt.time(0)))
+    visible = _loaded_by(p.raw.raw_events, dt.datetime.combine(STORED_END, dt.time(0), dt.timezone.utc))
     refresh_daily(table, visible, p.stage_users, p.events, PERIOD_START, STORED_END, LOOKBACK_DAYS)
 
 
@@ -81,12 +81,10 @@ def replay_daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a stored table from scratch over all rows, replacing every partition.
 
-    A full refresh discards whatever the table held, so it starts from the
-    stored state of an earlier build; any earlier state gives the same table.
+    Starts from the table that a month of incremental runs left and recovers the
+    events they missed.
     """
-    p = EngagementPipeline(spark, data_dir)
-    _, table = _table(spark, "full_refresh_daily")
-    _stored_state(p, table)
+    p, table = replayed_table(spark, data_dir, "full_refresh_daily")
     refresh_daily(table, p.raw.raw_events, p.stage_users, p.events, PERIOD_START, PERIOD_END, full_refresh=True)
     return table.rows(p.events)
 
@@ -112,7 +110,7 @@ def daily_range_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     p = EngagementPipeline(spark, data_dir)
     wh, table = _table(spark, "daily_range_scan")
     table.full_build(daily_user_events(p.raw.raw_events, p.stage_users, p.events, PERIOD_START, PERIOD_END), p.events)
-    return read_by_date(spark, table.path, SCAN_START, SCAN_END, columns=daily_columns(p.events))
+    return read_by_date(spark, table.path, SCAN_START, SCAN_END, columns=daily_columns(p.events), schema=wh.daily_schema(p.events))
 
 
 # ------------------------------------------------------------ reference SQL

@@ -7,6 +7,7 @@ stored rows instead of recomputing the engagement plan.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,6 +19,8 @@ from cohortlens.operators import retention
 from cohortlens.plans.pipeline import EngagementPipeline
 from cohortlens.plans.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SPLIT_SEED = 1
 TEST_SIZE = 0.2
 DRIVER_THRESHOLD = 1.2
@@ -134,7 +137,10 @@ def retention_drivers(spark: SparkSession, data_dir: str, threshold: float = DRI
 
 
 def retention_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retention_drivers(spark, data_dir).drivers
+    """Ranked drivers; the test accuracy is logged beside them."""
+    report = retention_drivers(spark, data_dir)
+    log.info("test accuracy %s", report.test_accuracy)
+    return report.drivers
 
 
 def retention_model_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:

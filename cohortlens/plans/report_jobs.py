@@ -6,6 +6,7 @@ Each job takes a session and the folder of raw tables and returns a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from cohortlens.plans.jobs import (
 from cohortlens.plans.pipeline import PERIOD_END, PERIOD_START, EngagementPipeline
 from cohortlens.plans.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The reference day for "days since last active": the last day of the period.
 LAST_PERIOD_DAY = PERIOD_END - dt.timedelta(days=1)
 # Cohorts whose first week lies wholly inside the period.
@@ -36,8 +39,8 @@ ONBOARDING_STEPS = (
     ("used_autofill", "perform_autofill"),
 )
 # Times at which the two sources are graded.
-EVENTS_FRESHNESS_AS_OF = dt.datetime(2025, 4, 8, 12, 0)
-USERS_FRESHNESS_AS_OF = dt.datetime(2025, 4, 12, 12, 0)
+EVENTS_FRESHNESS_AS_OF = dt.datetime(2025, 4, 8, 12, 0, tzinfo=dt.timezone.utc)
+USERS_FRESHNESS_AS_OF = dt.datetime(2025, 4, 12, 12, 0, tzinfo=dt.timezone.utc)
 
 
 def _p(spark: SparkSession, data_dir: str) -> EngagementPipeline:
@@ -207,6 +210,10 @@ def validate_raw_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = stored.where(F.size("reasons") == 0).drop("reasons")
     wh.table(quarantined, "staging", "quarantined_events")
     wh.table(staging.stage_events(valid, keep=("batch_id", "loaded_at")), "staging", "valid_events")
+    n_valid, n_quarantined = valid.count(), quarantined.count()
+    log.info("%d valid and %d quarantined rows", n_valid, n_quarantined)
+    counts = spark.createDataFrame([(n_valid, n_quarantined)], "valid_rows long, quarantined_rows long")
+    wh.table(counts, "staging", "validation_counts")
     return spark.read.parquet(wh.path("staging", "quarantined_events"))
 
 
@@ -548,7 +555,7 @@ UNKNOWN_EVENT_NAMES_SQL = f"""
 SELECT r.event_name, CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT r.user_id) AS BIGINT) AS users,
        any_value(c.event_name) AS cleaned_match
 FROM raw_events r
-LEFT JOIN event_catalog c ON c.event_name = lower(trim(r.event_name))
+LEFT JOIN event_catalog c ON c.event_name = lower(regexp_replace(r.event_name, '^[\\s\\x0B]+|[\\s\\x0B]+$', '', 'g'))
 WHERE r.event_name IS NULL OR r.event_name NOT IN ({_CATALOG_LIST})
 GROUP BY r.event_name
 """

@@ -49,8 +49,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .schema(with_corrupt)
         .csv(path)
     )
-    first = schema.fields[0].name
-    bad = df.agg(F.count_if(F.col(CORRUPT).isNotNull()).alias("bad"), F.count(first).alias("n")).first()["bad"]
+    # Spark converts only the columns that a query uses, so the count uses all of them.
+    used = [F.count(F.col(f"`{name}`")) for name in schema.names]
+    bad = df.agg(F.count_if(F.col(CORRUPT).isNotNull()).alias("bad"), *used).first()["bad"]
     if bad:
         raise MalformedCsv(f"{bad} malformed lines in {path}")
     return df.drop(CORRUPT)

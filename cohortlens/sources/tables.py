@@ -8,9 +8,12 @@ catalog databases whose locations sit under that root.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 NAMESPACES = ("raw", "staging", "intermediate", "core", "onboarding", "snapshots")
 
@@ -115,9 +118,15 @@ def read_by_date(
     end: dt.date | None = None,
     date_col: str = "reporting_date",
     columns: list[str] | None = None,
+    schema: StructType | None = None,
 ) -> DataFrame:
-    """Read a date-partitioned table for ``[start, end)``; only those folders are listed and read."""
-    df = spark.read.option("mergeSchema", "true").parquet(path)
+    """Read a date-partitioned table for ``[start, end)``.
+
+    With a known ``schema`` only files of those dates are opened; without one,
+    Spark first reads the footers of all dates to merge their columns.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", "true")
+    df = reader.parquet(path)
     if start is not None:
         df = df.where(F.col(date_col) >= F.lit(start))
     if end is not None:
@@ -128,15 +137,15 @@ def read_by_date(
 
 
 class VersionedTable:
-    """A table stored as immutable versions with a pointer to the current one.
+    """A table stored as immutable versions, each with a pointer file of its own.
 
-    Each write goes to a new version folder; switching rewrites a small
-    pointer file through a rename, so readers see either the old or the new
-    version, never a half-written one. Needed wherever a new table state is
-    computed from the current state, which an in-place overwrite cannot read.
+    A write puts its rows into a folder that no other write uses and then adds
+    a pointer by a rename; the highest pointer is current. Nothing is deleted or
+    replaced, so a write that stops at any point leaves the table as it was and
+    the next write goes on from there.
     """
 
-    POINTER = "_CURRENT"
+    POINTER = "_pointer-"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -147,20 +156,21 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def current(self) -> dict | None:
-        """The pointer: ``{"version": n, "path": ..., "marker": ...}``, or None before the first write."""
-        import json
-
+    def versions(self) -> list[dict]:
+        """All pointers in order: ``{"version": n, "path": ..., "marker": ...}``."""
         jvm, fs = self._fs()
-        pointer = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.POINTER}")
-        if not fs.exists(pointer):
-            return None
-        stream = fs.open(pointer)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return json.loads(reader.readLine())
-        finally:
-            stream.close()
+        found = []
+        for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.POINTER}*")) or []:
+            stream = fs.open(status.getPath())
+            try:
+                found.append(json.loads(jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()))
+            finally:
+                stream.close()
+        return sorted(found, key=lambda info: info["version"])
+
+    def current(self) -> dict | None:
+        """The newest pointer, or None before the first write."""
+        return next(reversed(self.versions()), None)
 
     def read(self, schema=None) -> DataFrame | None:
         info = self.current()
@@ -170,23 +180,20 @@ class VersionedTable:
         return reader.parquet(info["path"])
 
     def write(self, df: DataFrame, marker: str | None = None) -> dict:
-        """Write ``df`` as the next version and switch the pointer to it."""
-        import json
-
+        """Write ``df`` as the next version and add its pointer."""
         info = self.current()
         version = 1 if info is None else int(info["version"]) + 1
-        path = f"{self.root}/v{version:06d}"
+        name = f"{version:06d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/v{name}"
         df.write.mode("errorifexists").parquet(path)
         new = {"version": version, "path": path, "marker": marker}
         jvm, fs = self._fs()
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_pointer-{version:06d}")
-        out = fs.create(tmp, True)
+        draft = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_draft-{name}")
+        out = fs.create(draft, False)
         try:
             out.write(json.dumps(new).encode("utf-8"))
         finally:
             out.close()
-        pointer = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.POINTER}")
-        if fs.exists(pointer):
-            fs.delete(pointer, False)
-        fs.rename(tmp, pointer)
+        if not fs.rename(draft, jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.POINTER}{version:06d}")):
+            raise RuntimeError(f"version {version} of {self.root} was written by another job")
         return new
