@@ -78,7 +78,7 @@ def fit(texts: list[bytes], good: np.ndarray) -> tuple[np.ndarray, float]:
     if not len(texts):
         return np.zeros(WORD_SLOTS + GRAM_SLOTS), 4.0
     x = np.stack([features(text) for text in texts])
-    apart = np.arange(len(x)) % 4 == 0
+    apart = np.random.default_rng(1).permutation(len(x)) % 4 == 0
     w, b = learning.fit_logistic(x[~apart], good[~apart], penalty=0.01)
     slope, shift = learning.fit_logistic((x[apart] @ w + b)[:, None], good[apart], penalty=0.01)
     return w * slope[0], b * slope[0] + shift

@@ -137,7 +137,7 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> Model:
     model = Model()
     if len(texts) < 8 or toxic.min() == toxic.max():
         return model
-    apart = np.arange(len(texts)) % 4 == 0
+    apart = np.random.default_rng(1).permutation(len(texts)) % 4 == 0
     found, counts = vocabulary([t for t, x in zip(texts, apart, strict=True) if not x], toxic[~apart])
     n_clean, n_toxic = np.bincount(toxic[~apart], minlength=2)
     insult = counts[:, 1] * n_clean > RATIO * (counts[:, 0] + 0.5) * n_toxic
