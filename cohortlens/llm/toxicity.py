@@ -1,8 +1,8 @@
 """Toxicity scores from a subsequence string kernel with Nyström landmarks.
 
 Two words are alike by the three-byte subsequences they share. Gaps are allowed
-within six bytes and count less the wider they are, so ``i.d.iot`` and ``idi0ot``
-stay close to the plain insult. A support vector machine learns from the words
+within six bytes and count less the wider they are, so a word with an inserted
+letter stays close to the plain one; marks between letters are skipped. A support vector machine learns from the words
 of labelled sentences, mapped onto a set of landmark words. Its decision is a
 weighted sum of landmark kernels, and so of subsequences: it collapses into one
 table, and any word costs a few look-ups. The words of a text then give its
@@ -22,8 +22,10 @@ from cohortlens.llm import learning, tables, words
 
 # Labelled texts of each class that the model is fitted on.
 TRAINING_ROWS = 2000
+# Different words that the word machine is fitted on; insults are all among them.
+TRAINING_WORDS = 40_000
 TOXIC_SCORE = 0.7
-LANDMARKS = 512
+LANDMARKS = 384
 SLOTS = 1 << 16
 SPAN, DECAY = 6, 0.4
 # Weight of all other words against that of all insults, and the decision value
@@ -37,6 +39,14 @@ MARKS = np.zeros(256, dtype=bool)
 MARKS[[c for c in range(128) if not chr(c).isalnum()]] = True
 
 
+def without_marks(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text without the marks between two letters, and the rows' bounds in it."""
+    letter = ~(MARKS[data] | words.IS_SPACE[data])
+    kept = np.ones(len(data), dtype=bool)
+    kept[1:-1] = ~(MARKS[data[1:-1]] & ~words.IS_SPACE[data[1:-1]] & letter[:-2] & letter[2:])
+    return data[kept], np.concatenate([[0], np.cumsum(kept)])[rows]
+
+
 def spans_of_words(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bounds of words without outer marks; a run of single letters is one word."""
     starts, ends = words.word_bounds(data, rows)
@@ -104,6 +114,7 @@ class Model:
         """Insults, each counted up to 1, and words of every text."""
         hits, n_words = np.zeros(len(bounds) - 1), np.zeros(len(bounds) - 1)
         for at, to, part, rows in words.segments(data, bounds):
+            part, rows = without_marks(part, rows)
             starts, ends = spans_of_words(part, rows)
             cuts = np.searchsorted(starts, rows)
             value = np.clip(4 * (word_values(self.table, part, starts, ends) + self.offset - WORD_MARGIN), 0, 1)
@@ -126,6 +137,7 @@ def vocabulary(texts: list[bytes], toxic: np.ndarray) -> tuple[list[bytes], np.n
         data = np.frombuffer(text, dtype=np.uint8)
         held = set()
         for part in words.long_row(data):
+            part, _ = without_marks(part, data[:0].astype(np.int64))
             held |= {part[a:b].tobytes().lower() for a, b in zip(*spans_of_words(part, np.array([0, len(part)])), strict=True)}
         for word in held:
             counts.setdefault(word, [0, 0])[label] += 1
@@ -141,7 +153,9 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> Model:
     found, counts = vocabulary([t for t, x in zip(texts, apart, strict=True) if not x], toxic[~apart])
     n_clean, n_toxic = np.bincount(toxic[~apart], minlength=2)
     insult = counts[:, 1] * n_clean > RATIO * (counts[:, 0] + 0.5) * n_toxic
-    known = ~insult | (counts[:, 1] >= MIN_TEXTS)
+    known = insult & (counts[:, 1] >= MIN_TEXTS)
+    others = np.random.default_rng(2).permutation(np.flatnonzero(~insult))
+    known[others[: max(0, TRAINING_WORDS - known.sum())]] = True
     # Landmarks: the insults in most texts, and the most frequent other words.
     order = np.argsort(-counts[:, 1] * insult - counts[:, 0] * ~insult / n_clean, kind="stable")
     chosen = np.concatenate([order[insult[order]][: LANDMARKS // 2], order[~insult[order]][: LANDMARKS // 2]])
