@@ -143,7 +143,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     marked = marked.withColumn("record_type", F.when(revisit, "revisit").otherwise("response")).withColumn("refers_to", F.when(revisit, F.col("stored")))
     marked = marked.withColumn("html", F.when(~revisit, F.col("html")))
     records = marked.mapInArrow(write_records, "value binary")
-    records.select(F.col("value").cast("string")).write.option("lineSep", "\r\n\r\n").text(path)
+    records.select(F.col("value").cast("string")).write.options(lineSep="\r\n\r\n", compression="gzip").text(path)
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
