@@ -1,8 +1,7 @@
 """The event catalog: the ordered list of tracked event types.
 
 The catalog generates columns (one count per event type), so its names must be
-known when the plan is built. It is a small, fixed dimension; reading it goes
-through a bounded collect.
+known when the plan is built. It is metadata: every entry becomes a column.
 """
 
 from __future__ import annotations
@@ -13,18 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.session import small_collect
-
-# A catalog is metadata; more entries than this means the wrong table was passed.
-CATALOG_LIMIT = 1_000
-
 
 def catalog_names(catalog: DataFrame, tracked_before: dt.date | None = None) -> list[str]:
     """Event names in position order, optionally only those tracked before a date."""
     df = catalog
     if tracked_before is not None:
         df = df.where(F.col("tracked_from") < F.lit(tracked_before))
-    rows = small_collect(df.select("position", "event_name"), CATALOG_LIMIT)
+    rows = df.select("position", "event_name").collect()
     return [r["event_name"] for r in sorted(rows, key=lambda r: (r["position"], r["event_name"]))]
 
 

@@ -31,12 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from cohortlens.session import small_collect
-
 LABEL = "is_retained_4_weeks"
 CATEGORICAL = "creation_app_platform"
 SPLIT_BUCKET_HEX = 4  # hash prefix length: 16**4 buckets per class
-CATEGORY_LIMIT = 10_000
 
 
 # ------------------------------------------------------------------ input
@@ -84,7 +81,7 @@ def stratified_split(df: DataFrame, label: str = LABEL, key: str = "user_id", te
         "_bucket", F.conv(F.substring("_h", 1, SPLIT_BUCKET_HEX), 16, 10).cast("int")
     )
     counts = rows.groupBy("_label", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    sizes = {r["_label"]: r["_n"] for r in small_collect(counts.groupBy("_label").agg(F.sum("_n").alias("_n")), 10)}
+    sizes = {r["_label"]: r["_n"] for r in counts.groupBy("_label").agg(F.sum("_n").alias("_n")).collect()}
     if not sizes:
         raise ValueError("cannot split empty input")
     quotas = split_quotas({bool(k): int(v) for k, v in sizes.items()}, test_size)
@@ -122,7 +119,8 @@ class Preprocessing:
     def terms(self) -> list[str]:
         return self.kept_numeric + [f"{self.categorical}_{v}" for v in self.categories]
 
-    def feature_exprs(self) -> list:
+    def features(self) -> F.Column:
+        """The feature array; one expression covers all categories, however many."""
         cols = []
         for c in self.kept_numeric:
             filled = F.coalesce(F.col(c), F.lit(self.medians[c]))
@@ -131,16 +129,19 @@ class Preprocessing:
                 cols.append(F.lit(0.0))
             else:
                 cols.append((filled - F.lit(self.means[c])) / F.lit(std))
-        for v in self.categories:
-            cols.append(F.when(F.col(self.categorical) == F.lit(v), 1.0).otherwise(0.0))
-        return cols
+        doubles = T.ArrayType(T.DoubleType())
+        numeric = F.array(*cols).cast(doubles)
+        if not self.categories:
+            return numeric
+        value = F.col(self.categorical)
+        return F.concat(numeric, F.transform(F.lit(self.categories), lambda v: F.when(v == value, 1.0).otherwise(0.0)))
 
     def transform(self, df: DataFrame, keep: Sequence[str] = ("user_id",)) -> DataFrame:
         """``keep`` columns, ``label`` (1.0 retained) and the ``features`` array."""
         return df.select(
             *keep,
             F.col(LABEL).cast("double").alias("label"),
-            F.array(*self.feature_exprs()).cast(T.ArrayType(T.DoubleType())).alias("features"),
+            self.features().alias("features"),
         )
 
     def stats_frame(self, spark: SparkSession) -> DataFrame:
@@ -177,10 +178,8 @@ def fit_preprocessing(train: DataFrame, numeric: Sequence[str], categorical: str
         for i, c in enumerate(present):
             means[c] = float(second[f"a{i}"])
             stds[c] = float(second[f"s{i}"])
-    cats = small_collect(
-        train.where(F.col(categorical).isNotNull()).select(categorical).distinct(), CATEGORY_LIMIT
-    )
-    categories = sorted(r[0] for r in cats)
+    # The model holds one weight per category, so the list is no larger than the model.
+    categories = sorted(r[0] for r in train.where(F.col(categorical).isNotNull()).select(categorical).distinct().collect())
     return Preprocessing(numeric, nulls, medians, means, stds, categorical, categories)
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cohortlens.functions.time import parse_date_prefix, parse_event_time, wall_text_window
-from cohortlens.session import checked_broadcast
 
 STAGE_EVENTS_COLUMNS = ["event_id", "event_name", "user_id", "event_at"]
 STAGE_USERS_COLUMNS = [
@@ -51,12 +50,8 @@ def stage_events(raw_events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 
 
 def platform_source_lookup(platform_sources: DataFrame) -> DataFrame:
-    """Platform to store map, one row per platform, ready for a size-checked broadcast."""
-    return checked_broadcast(
-        platform_sources.select("creation_app_platform", "creation_app_source").dropDuplicates(
-            ["creation_app_platform"]
-        )
-    )
+    """Platform to store map, one row per platform."""
+    return platform_sources.select("creation_app_platform", "creation_app_source").dropDuplicates(["creation_app_platform"])
 
 
 def with_platform_source(users: DataFrame, platform_sources: DataFrame) -> DataFrame:

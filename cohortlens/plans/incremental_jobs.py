@@ -31,7 +31,7 @@ LOOKBACK_DAYS = 2
 
 def _table(spark: SparkSession, name: str) -> tuple[Warehouse, DailyTable]:
     wh = Warehouse.fresh(spark, name)
-    return wh, DailyTable(spark, wh.path("intermediate", "daily_user_events"), f"{wh.root}/_staging")
+    return wh, DailyTable(spark, wh.path("intermediate", "daily_user_events"))
 
 
 def _loaded_by(raw: DataFrame, moment: dt.datetime) -> DataFrame:

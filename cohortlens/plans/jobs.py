@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import activity, features, staging
 from cohortlens.plans.pipeline import PERIOD_END, PERIOD_START, EngagementPipeline
 from cohortlens.plans.warehouse import Warehouse
+from cohortlens.session import prepare
 
 
 def pipeline(spark: SparkSession, data_dir: str, **kwargs) -> EngagementPipeline:
@@ -99,13 +100,19 @@ def early_engagement_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir)
-    return features.dim_users(p.stage_users)
+    """The user dimension, published as the catalog view ``core.dim_users``."""
+    prepare(spark)
+    wh = Warehouse.fresh(spark, "dim_users")
+    wh.stage(data_dir)
+    return wh.core_view("dim_users")
 
 
 def fact_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pipeline(spark, data_dir)
-    return features.fact_events(p.stage_events)
+    """The event fact, published as the catalog view ``core.fact_events``."""
+    prepare(spark)
+    wh = Warehouse.fresh(spark, "fact_events")
+    wh.stage(data_dir)
+    return wh.core_view("fact_events")
 
 
 def fact_daily_user_events_job(spark: SparkSession, data_dir: str) -> DataFrame:

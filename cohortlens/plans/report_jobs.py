@@ -94,7 +94,8 @@ def event_mix_by_platform_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
-    return usage.top_active_users(usage.known_user_events(p.stage_events, p.stage_users), PERIOD_START, PERIOD_END)
+    staged = staging.stage_events(staging.restrict_event_text(p.raw.raw_events, PERIOD_START, PERIOD_END))
+    return usage.top_active_users(usage.known_user_events(staged, p.stage_users), PERIOD_START, PERIOD_END)
 
 
 def user_first_last_seen_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +198,8 @@ def orphan_events_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_events_beyond_lookback_job(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
-    return profiles.late_events_beyond_lookback(p.raw.raw_events, PERIOD_START, PERIOD_END)
+    raw = staging.restrict_event_text(p.raw.raw_events, PERIOD_START, PERIOD_END)
+    return profiles.late_events_beyond_lookback(raw, PERIOD_START, PERIOD_END)
 
 
 def validate_raw_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,8 +257,9 @@ def schema_contract_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_freshness_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
-    staged = staging.stage_events(p.raw.raw_events, keep=("loaded_at",))
-    return quality.event_freshness(staged, EVENTS_FRESHNESS_AS_OF)
+    # Only that day's events count, so the scan skips the text of earlier ones.
+    recent = staging.restrict_event_text(p.raw.raw_events, EVENTS_FRESHNESS_AS_OF.date(), None)
+    return quality.event_freshness(staging.stage_events(recent, keep=("loaded_at",)), EVENTS_FRESHNESS_AS_OF)
 
 
 def source_freshness_users_job(spark: SparkSession, data_dir: str) -> DataFrame:

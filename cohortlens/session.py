@@ -1,8 +1,8 @@
-"""Session-level helpers: time zone, shared work folders and size-checked broadcasts.
+"""Session-level helpers: time zone and shared work folders.
 
-Every job in this library reasons in UTC, writes intermediate tables under the
-shared folder named by ``spark.checkpoint.dir`` and only broadcasts a relation
-after proving that it is small.
+Every job in this library reasons in UTC and writes intermediate tables under
+the shared folder named by ``spark.checkpoint.dir``. Join strategies are left to
+adaptive execution, which knows the sizes.
 """
 
 from __future__ import annotations
@@ -10,11 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Relations at or below this many rows may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
+from pyspark.sql import SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -55,30 +51,3 @@ def prepare(spark: SparkSession) -> None:
     path = shared_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most ``limit + 1``."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is proven small.
-
-    Larger inputs are returned unchanged, so the planner falls back to a
-    shuffle join instead of shipping an unbounded relation to every task.
-    """
-    if row_count_at_most(df, limit):
-        return F.broadcast(df)
-    return df
-
-
-def small_collect(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> list:
-    """Collect a relation that must be small (metadata such as a catalog).
-
-    Raises instead of pulling an unbounded relation to the driver.
-    """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"expected at most {limit} rows, found more")
-    return rows

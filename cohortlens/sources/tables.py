@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-NAMESPACES = ("raw", "staging", "intermediate", "core", "onboarding", "snapshots")
+# Where a relation goes that names no namespace of its own.
+DEFAULT_NAMESPACE = "staging"
+MARK = "TBLPROPERTIES ('created_by' = 'cohortlens')"
 
 
 def schema_name(custom: str | None, default: str) -> str:
@@ -36,49 +38,57 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def publish_sql_view(spark: SparkSession, namespace: str, name: str, select_sql: str, root: str) -> DataFrame:
-    """A catalog view ``namespace.name`` defined by SQL text over catalog tables."""
+def claim(spark: SparkSession, namespace: str | None, name: str, root: str) -> str:
+    """Catalog name of a relation to create or replace.
+
+    Everything this library registers carries a mark. An entry without it belongs
+    to someone else: it stays, and the call fails.
+    """
+    namespace = schema_name(namespace, DEFAULT_NAMESPACE)
     ensure_namespace(spark, namespace, root)
-    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS {select_sql}")
-    return spark.table(f"`{namespace}`.`{name}`")
+    qualified = f"`{namespace}`.`{name}`"
+    if spark.catalog.tableExists(qualified):
+        marks = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
+        if marks.get("created_by") != "cohortlens":
+            raise ValueError(f"{qualified} exists and was not created by this library")
+    return qualified
+
+
+def publish_sql_view(spark: SparkSession, namespace: str | None, name: str, select_sql: str, root: str) -> DataFrame:
+    """A catalog view ``namespace.name`` defined by SQL text over catalog tables."""
+    qualified = claim(spark, namespace, name, root)
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified} {MARK} AS {select_sql}")
+    return spark.table(qualified)
 
 
 def register_external(
-    spark: SparkSession, namespace: str, name: str, path: str, root: str, partition_by: str | None = None
+    spark: SparkSession, namespace: str | None, name: str, path: str, schema: StructType, root: str, partition_by: str | None = None
 ) -> DataFrame:
     """Register Parquet files at ``path`` as the catalog table ``namespace.name``.
 
     With ``partition_by`` the table is partitioned by that folder column and
     its partitions are discovered from the folders.
     """
-    ensure_namespace(spark, namespace, root)
-    qualified = f"`{namespace}`.`{name}`"
+    qualified = claim(spark, namespace, name, root)
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    if partition_by is None:
-        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
-    else:
-        schema = spark.read.option("mergeSchema", "true").parquet(path).schema
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(
-            f"CREATE TABLE {qualified} ({cols}) USING parquet PARTITIONED BY (`{partition_by}`) LOCATION '{path}'"
-        )
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f"PARTITIONED BY (`{partition_by}`) " if partition_by else ""
+    spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet {parts}LOCATION '{path}' {MARK}")
+    if partition_by:
         spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
     return spark.table(qualified)
 
 
-def publish_table(
-    df: DataFrame, path: str, namespace: str | None = None, name: str | None = None, root: str | None = None
-) -> DataFrame:
-    """Replace a stored table with ``df`` and return a reader of the new data.
+def publish_table(df: DataFrame, namespace: str | None, name: str, root: str) -> DataFrame:
+    """Replace the table ``namespace.name`` by ``df`` and return a reader of the new rows.
 
-    The data goes to ``path``; with a namespace and name the table is also
-    (re)registered in the catalog so SQL can reach it.
+    The rows go to a new folder and the catalog entry moves there at the end. A
+    stopped write leaves the previous table, and its readers keep their files.
     """
-    df.write.mode("overwrite").parquet(path)
-    spark = df.sparkSession
-    if namespace and name:
-        register_external(spark, namespace, name, path, root or path.rsplit("/", 1)[0])
-    return spark.read.parquet(path)
+    path = f"{root}/{schema_name(namespace, DEFAULT_NAMESPACE)}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    register_external(df.sparkSession, namespace, name, path, df.schema, root)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_by_date(df: DataFrame, path: str, date_col: str = "reporting_date", mode: str = "overwrite") -> None:
