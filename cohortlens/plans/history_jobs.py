@@ -34,6 +34,10 @@ def label_change_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.change_log(label_history_snapshot_job(spark, data_dir))
 
 
+def retained_flag_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.retained_flag_dates(label_history_snapshot_job(spark, data_dir))
+
+
 def upsert_user_attributes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current label per user after merging every extract in order."""
     store = VersionedTable(spark, run_dir(spark, "current_labels"))
@@ -71,6 +75,12 @@ FROM ({_CHANGES})
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY valid_from) > 1
 """
 
+RETAINED_FLAG_DATES_SQL = f"""
+SELECT user_id, min(valid_from) FILTER (WHERE l = 1) AS first_flagged_at,
+       bool_or(l IS NOT DISTINCT FROM 1 AND valid_to IS NULL) AS still_flagged
+FROM ({_CHANGES}) GROUP BY user_id HAVING count(*) FILTER (WHERE l = 1) > 0
+"""
+
 UPSERT_USER_ATTRIBUTES_SQL = """
 SELECT user_id, user_retained_4_weeks, extracted_at AS last_extracted_at
 FROM (SELECT DISTINCT * FROM label_extracts)

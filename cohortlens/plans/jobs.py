@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators import activity, features, staging
+from cohortlens.operators import activity, features, paths, staging
 from cohortlens.plans.pipeline import PERIOD_END, PERIOD_START, EngagementPipeline
 from cohortlens.plans.warehouse import Warehouse
 from cohortlens.session import prepare
@@ -123,6 +123,14 @@ def fact_daily_user_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.view(features.fact_daily_user_events(wh.read_daily(p.events, path), p.events), "fact_daily_user_events")
 
 
+def onboarding_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order in which users take up event types in their first week, with retention."""
+    p = pipeline(spark, data_dir)
+    week = features.first_n_days(activity.user_day_grid(p.stage_users, p.start, p.end), p.days).select("user_id", "reporting_date")
+    staged = staging.stage_events(staging.restrict_event_text(p.raw.raw_events, p.start, p.end))
+    return paths.onboarding_paths(week, staged, p.stage_users, p.events)
+
+
 # ------------------------------------------------------------ reference SQL
 #
 # Plain DuckDB formulations of the jobs above, over the raw tables registered
@@ -232,6 +240,21 @@ FROM ({FIRST_WEEK_FEATURES_SQL}) f
 JOIN ({STAGE_USERS_SQL}) u ON u.user_id = f.user_id
 """
 
+ONBOARDING_PATHS_SQL = f"""
+WITH week AS (SELECT DISTINCT user_id, reporting_date FROM ({FIRST_N_DAYS_SQL})),
+used AS (SELECT s.user_id, s.event_name, min(c.position) AS position, min(s.event_at) AS first_use
+         FROM ({STAGE_EVENTS_SQL}) s
+         JOIN event_catalog c ON c.event_name = s.event_name
+         JOIN week w ON w.user_id = s.user_id AND w.reporting_date = CAST(timezone('UTC', s.event_at) AS DATE)
+         GROUP BY s.user_id, s.event_name),
+paths AS (SELECT user_id, string_agg(event_name, ' > ' ORDER BY first_use, position) AS path FROM used GROUP BY user_id)
+SELECT coalesce(p.path, '') AS path, count(*) AS users,
+       count(*) FILTER (WHERE e.is_retained_4_weeks) AS retained,
+       count(*) FILTER (WHERE e.is_retained_4_weeks) / CAST(count(*) AS DOUBLE) AS retention_rate
+FROM ({EARLY_ENGAGEMENT_SQL}) e LEFT JOIN paths p ON p.user_id = e.user_id
+GROUP BY 1
+"""
+
 DIM_USERS_SQL = STAGE_USERS_SQL
 FACT_EVENTS_SQL = STAGE_EVENTS_SQL
 FACT_DAILY_USER_EVENTS_SQL = DAILY_USER_EVENTS_SQL
