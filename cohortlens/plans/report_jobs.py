@@ -210,13 +210,13 @@ def validate_raw_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = wh.table(checked, "staging", "checked_raw_events")
     quarantined = stored.where(F.size("reasons") > 0)
     valid = stored.where(F.size("reasons") == 0).drop("reasons")
-    wh.table(quarantined, "staging", "quarantined_events")
+    published = wh.table(quarantined, "staging", "quarantined_events")
     wh.table(staging.stage_events(valid, keep=("batch_id", "loaded_at")), "staging", "valid_events")
     n_valid, n_quarantined = valid.count(), quarantined.count()
     log.info("%d valid and %d quarantined rows", n_valid, n_quarantined)
     counts = spark.createDataFrame([(n_valid, n_quarantined)], "valid_rows long, quarantined_rows long")
     wh.table(counts, "staging", "validation_counts")
-    return spark.read.parquet(wh.path("staging", "quarantined_events"))
+    return published
 
 
 # ------------------------------------------------------------------ checks
