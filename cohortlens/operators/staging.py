@@ -23,6 +23,8 @@ STAGE_USERS_COLUMNS = [
     "creation_app_source",
     "is_retained_4_weeks",
 ]
+# Of several deliveries of an event the first by these columns counts, NULL last.
+DELIVERY_ORDER = ("loaded_at", "batch_id", "event_name", "user_id", "raw_event_at")
 
 
 def restrict_event_text(raw_events: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
@@ -90,13 +92,7 @@ def dedupe_events(raw_events: DataFrame) -> DataFrame:
     name, user and raw time text, NULL last. Uses a per-key window; a key has
     only a handful of deliveries, so no task holds a large group.
     """
-    order = Window.partitionBy("event_id").orderBy(
-        F.col("loaded_at").asc_nulls_last(),
-        F.col("batch_id").asc_nulls_last(),
-        F.col("event_name").asc_nulls_last(),
-        F.col("user_id").asc_nulls_last(),
-        F.col("raw_event_at").asc_nulls_last(),
-    )
+    order = Window.partitionBy("event_id").orderBy(*(F.col(c).asc_nulls_last() for c in DELIVERY_ORDER))
     staged = raw_events.select(
         "event_id",
         "event_name",
