@@ -107,11 +107,12 @@ def daily_user_events(
     # unparsed times; filtering on the parsed time before the aggregate would
     # evaluate the parse once per predicate instead of once per event.
     staged = stage_events(restrict_event_text(raw_events, low, end))
-    counts = count_events_by_day(staged, events, drop_undated=False)
-    grid = user_day_grid(users, low, end)
-    if grid_from is not None:
-        grid = grid.where(F.col("reporting_date") >= F.lit(low))
-    joined = grid.join(counts, ["reporting_date", "user_id"], "left")
+    return fill_days(count_events_by_day(staged, events, drop_undated=False), users, events, low, end)
+
+
+def fill_days(counts: DataFrame, users: DataFrame, events: Sequence[str], start: dt.date, end: dt.date) -> DataFrame:
+    """Daily rows of every user for ``[start, end)`` from per-day counts; days without events count 0."""
+    joined = user_day_grid(users, start, end).join(counts, ["reporting_date", "user_id"], "left")
     return joined.select(
         surrogate_key("reporting_date", "user_id").alias(DAILY_KEY),
         "reporting_date",

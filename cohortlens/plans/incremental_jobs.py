@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.catalog import catalog_names
 from cohortlens.operators.activity import daily_columns, daily_user_events
 from cohortlens.plans.jobs import EVENT_NAMES, STAGE_EVENTS_SQL, STAGE_USERS_SQL
-from cohortlens.plans.incremental import DailyTable, drift, refresh_daily, reload_cutoff_frame, replay_daily_refresh
+from cohortlens.plans.incremental import DailyTable, drift, refresh_daily, reload_cutoff_frame, repair_days, replay_daily_refresh
 from cohortlens.plans.pipeline import PERIOD_END, PERIOD_START, EngagementPipeline
 from cohortlens.plans.warehouse import Warehouse
 from cohortlens.sources.tables import read_by_date
@@ -95,6 +95,13 @@ def incremental_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift(table.rows(p.events), p.daily, p.events)
 
 
+def late_day_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the table that a month of incremental runs left: the days that missed late events."""
+    p, table = replayed_table(spark, data_dir, "late_day_repair")
+    wh = Warehouse.fresh(spark, "late_day_repair")
+    return repair_days(table, wh.read_daily(p.events, wh.write_daily(p.daily, p.events)), p.events)
+
+
 def schema_evolution_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a newly tracked event type to the stored table by an incremental run."""
     p = EngagementPipeline(spark, data_dir)
@@ -142,18 +149,18 @@ LEFT JOIN counts c ON c.d = s.date_day AND c.user_id = su.user_id
 """
 
 
-_STORED_SQL = _daily_sql("2025-04-02", "loaded_at <= TIMESTAMPTZ '2025-04-02 00:00:00+00:00'")
+STORED_SQL = _daily_sql("2025-04-02", "loaded_at <= TIMESTAMPTZ '2025-04-02 00:00:00+00:00'")
 _FULL_SQL = _daily_sql("2025-04-09")
 _REPLAY_LOADED = (
     "loaded_at <= timezone('UTC', CAST(least(d + 4, DATE '2025-04-09') AS TIMESTAMP) + INTERVAL 6 HOUR)"
 )
 
 RELOAD_CUTOFF_SQL = f"""
-SELECT max(reporting_date) AS latest_date, CAST(max(reporting_date) - 2 AS DATE) AS cutoff FROM ({_STORED_SQL})
+SELECT max(reporting_date) AS latest_date, CAST(max(reporting_date) - 2 AS DATE) AS cutoff FROM ({STORED_SQL})
 """
 
 REFRESH_DAILY_USER_EVENTS_SQL = f"""
-SELECT * FROM ({_STORED_SQL}) WHERE reporting_date < DATE '2025-03-30'
+SELECT * FROM ({STORED_SQL}) WHERE reporting_date < DATE '2025-03-30'
 UNION ALL
 SELECT * FROM ({_FULL_SQL}) WHERE reporting_date >= DATE '2025-03-30'
 """
@@ -174,6 +181,15 @@ WHERE r.unique_key IS NULL OR f.unique_key IS NULL
    {" ".join(f"OR r.cnt_{e}_events IS DISTINCT FROM f.cnt_{e}_events" for e in EVENT_NAMES)}
 """
 
+LATE_DAY_REPAIR_SQL = f"""
+SELECT r.reporting_date, CAST(count(*) AS BIGINT) AS changed_rows,
+       CAST(sum(f.cnt_total_events - r.cnt_total_events) AS BIGINT) AS recovered_events
+FROM ({REPLAY_DAILY_REFRESH_SQL}) r JOIN (SELECT DISTINCT * FROM ({_FULL_SQL})) f ON r.unique_key = f.unique_key
+WHERE r.cnt_total_events <> f.cnt_total_events
+   {" ".join(f"OR r.cnt_{e}_events <> f.cnt_{e}_events" for e in EVENT_NAMES)}
+GROUP BY 1
+"""
+
 SCHEMA_EVOLUTION_REFRESH_SQL = f"""
 SELECT * REPLACE (CASE WHEN reporting_date < DATE '2025-03-21' THEN NULL
                        ELSE cnt_generate_password_events END AS cnt_generate_password_events)

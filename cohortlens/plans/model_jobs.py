@@ -7,6 +7,7 @@ stored rows instead of recomputing the engagement plan.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.catalog import all_feature_columns
-from cohortlens.operators import retention
+from cohortlens.operators import activity, features, retention, staging
+from cohortlens.plans import history, history_jobs
 from cohortlens.plans.pipeline import EngagementPipeline
 from cohortlens.plans.warehouse import Warehouse
 
@@ -24,6 +26,8 @@ log = logging.getLogger(__name__)
 SPLIT_SEED = 1
 TEST_SIZE = 0.2
 DRIVER_THRESHOLD = 1.2
+# The moment at which users without a label are scored.
+SCORED_AT = dt.datetime(2025, 4, 25, tzinfo=dt.timezone.utc)
 
 
 @dataclass
@@ -151,3 +155,30 @@ def retention_model_accuracy_job(spark: SparkSession, data_dir: str) -> DataFram
     return spark.createDataFrame(
         [(run.train_model.train_rows, test_rows, acc)], "train_rows bigint, test_rows bigint, accuracy double"
     )
+
+
+def users_by_history(spark: SparkSession, data_dir: str, as_of: dt.datetime = SCORED_AT) -> DataFrame:
+    """Model input of all users, labelled by the label history at ``as_of``.
+
+    The label is NULL for users too new to have one. Users with any other label
+    than 0 and 1 are left out, and the label of the user table is not used.
+    """
+    run = ModelRun(spark, data_dir)
+    p = run.pipeline
+    labels = history.history_as_of(history_jobs.label_history_snapshot_job(spark, data_dir), as_of)
+    attributes = p.raw.user_attributes.withColumn(history.LABEL, F.lit(0))
+    users = staging.stage_users(attributes, p.raw.platform_sources).join(labels, "user_id", "left")
+    users = users.where(F.col(history.LABEL).isNull() | F.col(history.LABEL).isin(0, 1))
+    users = users.withColumn(retention.LABEL, F.col(history.LABEL) == 1).drop(history.LABEL)
+    daily = activity.daily_user_events(p.raw.raw_events, users, p.events, p.start, p.end)
+    rows = retention.model_input(features.early_engagement(p.first_week(daily), users, p.events, p.days), run.numeric)
+    return run.warehouse.stored(rows, "onboarding", "users_by_history")
+
+
+def new_user_retention_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention probability of users without a label, from a model of those with one."""
+    rows = users_by_history(spark, data_dir)
+    labelled = rows.where(F.col(retention.LABEL).isNotNull())
+    prep = retention.fit_preprocessing(labelled, ModelRun(spark, data_dir).numeric)
+    model = retention.fit_logistic(labelled, prep)
+    return model.score(rows.where(F.col(retention.LABEL).isNull())).select("user_id", "probability")

@@ -66,6 +66,12 @@ class Warehouse:
         """Replace ``namespace.name`` with ``df``; returns a reader of the stored rows."""
         return tables.publish_table(df, namespace, name, self.root)
 
+    def stored(self, df: DataFrame, namespace: str, name: str) -> DataFrame:
+        """Write ``df`` once without publishing it; returns a reader of the stored rows."""
+        path = self.path(namespace, name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def catalog_view(self, namespace: str, name: str, sql: str) -> DataFrame:
         return tables.publish_sql_view(self.spark, namespace, name, sql, self.root)
 

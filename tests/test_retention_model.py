@@ -158,3 +158,15 @@ def test_drivers_are_the_strong_odds_ratios(spark, sf0001):
     strong = odds[(odds["odds_ratio"] >= 1.2) | (odds["odds_ratio"] <= 1 / 1.2)]
     assert list(drivers["feature"]) == list(strong["feature"])
     assert list(odds["odds_ratio"]) == sorted(odds["odds_ratio"], reverse=True)
+
+
+def test_new_users_are_scored_by_a_model_of_labelled_ones(spark, sf001):
+    rows = model_jobs.users_by_history(spark, sf001).toPandas()
+    known = rows[rows[LABEL].notna()]
+    new = rows[rows[LABEL].isna()]
+    X, _, _ = _prep(known, known)
+    beta = _newton(X, known[LABEL].astype("float64").to_numpy())
+    expected = 1 / (1 + np.exp(-(beta[0] + _prep(known, new)[0] @ beta[1:])))
+    found = model_jobs.new_user_retention_scores_job(spark, sf001).toPandas().set_index("user_id")["probability"]
+    assert len(new) and len(found) == len(new)
+    assert np.allclose(found[new["user_id"]].to_numpy(), expected, atol=1e-5)

@@ -9,8 +9,11 @@ import time
 import pytest
 
 from cohortlens.operators.profiles import unknown_event_names
-from cohortlens.plans import history
+from cohortlens.plans import gated, history, sync
+from cohortlens.plans.incremental import DailyTable, repair_days
+from cohortlens.plans.pipeline import EngagementPipeline
 from cohortlens.plans.report_jobs import EVENTS_FRESHNESS_AS_OF
+from cohortlens.plans.warehouse import Warehouse
 from cohortlens.sources.csv import MalformedCsv, read_csv
 from cohortlens.sources.tables import VersionedTable
 from pyspark.sql import functions as F
@@ -61,3 +64,37 @@ def test_stated_times_are_utc_in_any_zone(spark, monkeypatch):
         monkeypatch.undo()
         time.tzset()
     assert text == "2025-04-08 12:00:00"
+
+
+def test_a_second_sync_sends_only_what_changed(spark, tmp_path):
+    schema = "user_id string, days long"
+    wh, store = Warehouse(spark, str(tmp_path / "root")), VersionedTable(spark, str(tmp_path / "state"))
+    first = spark.createDataFrame([("a", 1), ("b", None), ("c", 2)], schema)
+    assert {r["change"] for r in sync.sync(store, first, wh).collect()} == {"insert"}
+    assert sync.sync(store, first, wh).count() == 0
+    later = spark.createDataFrame([("a", None), ("b", None), ("c", 2), ("d", 2)], schema)
+    assert sorted(map(tuple, sync.sync(store, later, wh).collect())) == [("a", "update", None), ("d", "insert", 2)]
+
+
+def test_a_repair_rewrites_only_days_that_missed_events(spark, tmp_path):
+    def daily(*totals):
+        rows = [(f"{day}-u", dt.date(2025, 3, day), "u", n, n) for day, n in enumerate(totals, start=10)]
+        return spark.createDataFrame(rows, "unique_key string, reporting_date date, user_id string, cnt_total_events long, cnt_log_in_events long")
+
+    table = DailyTable(spark, str(tmp_path / "daily"))
+    table.full_build(daily(1, 2, 3), ["log_in"])
+    before = {f.name for f in (tmp_path / "daily" / "reporting_date=2025-03-10").iterdir()}
+    fresh = daily(1, 5, 3)
+    assert [tuple(r) for r in repair_days(table, fresh, ["log_in"]).collect()] == [(dt.date(2025, 3, 11), 1, 3)]
+    assert repair_days(table, fresh, ["log_in"]).count() == 0
+    assert {f.name for f in (tmp_path / "daily" / "reporting_date=2025-03-10").iterdir()} == before
+    assert sorted(r["cnt_total_events"] for r in table.read().collect()) == [1, 3, 5]
+
+
+def test_a_build_that_fails_a_check_is_not_published(spark, sf0001, tmp_path, monkeypatch):
+    p, wh = EngagementPipeline(spark, sf0001), Warehouse(spark, str(tmp_path))
+    report = spark.createDataFrame([("dim_users", "unique", "user_id", 1)], "model string, check_name string, column_name string, failures long")
+    monkeypatch.setattr(gated.quality, "quality_report", lambda *_: report)
+    with pytest.raises(gated.FailedChecks, match="dim_users"):
+        gated.gated_engagement(p, wh)
+    assert not (tmp_path / "onboarding").exists() and spark.table("quarantine.events").count() > 0
