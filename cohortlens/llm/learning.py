@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: Column, rows: int) -> tuple[list[bytes], np.ndarray]:
-    """Texts and labels of at most ``rows`` labelled documents, chosen by a hash of doc_id."""
+    """Texts and labels of at most ``rows`` labelled documents, chosen by a hash of doc_id.
+
+    Of rows that repeat a doc_id one text is taken, so the bound holds however
+    often an id occurs.
+    """
     known = labels.select("doc_id", label.alias("label")).filter("label is not null and doc_id is not null").distinct()
     chosen = known.orderBy(F.xxhash64("doc_id"), "label").limit(rows)
-    found = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").select("text", "label").toArrow()
+    held = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    found = held.orderBy("doc_id", "label").select("text", "label").toArrow()
     texts = [(text or "").encode() for text in found["text"].to_pylist()]
     return texts, found["label"].to_numpy()
 
