@@ -163,9 +163,13 @@ def exact_duplicates(documents: DataFrame, key=text_key) -> DataFrame:
     an empty result. ``key`` is the 32-bit hash that the index goes by; a poor
     one costs time and changes no result.
     """
-    spark = documents.sparkSession
-    folder = tables.run_folder(spark, "exact-duplicates")
-    rows = tables.stored(tables.numbered(documents, "doc_id", "text").mapInArrow(fold_batches, ROWS), folder, "rows")
+    folder = tables.run_folder(documents.sparkSession, "exact-duplicates")
+    return row_groups(tables.numbered(documents, "doc_id", "text"), folder, key)
+
+
+def row_groups(texts: DataFrame, folder: str, key=text_key) -> DataFrame:
+    """Group of every row of ``texts`` (row, doc_id, text), as ``exact_duplicates`` returns it."""
+    rows = tables.stored(texts.mapInArrow(fold_batches, ROWS), folder, "rows")
     size = rows.agg(F.sum("n_bytes")).first()[0] or 0
     owner_bits = min(24, max(3, (size // OWNER_BYTES).bit_length()))
     firsts = rows.filter("stripped is not null").select("entry", "copies", "best_row", "best_doc", "best_chars", "stripped")
@@ -179,9 +183,11 @@ def exact_duplicates(documents: DataFrame, key=text_key) -> DataFrame:
 
 def without_copies(documents: DataFrame) -> DataFrame:
     """Rows of ``documents``, all columns, with one row of each text."""
-    dropped = exact_duplicates(documents).filter("not kept").select("row")
     folder = tables.run_folder(documents.sparkSession, "copies")
-    return tables.without(documents, tables.stored(dropped, folder, "dropped"))
+    rows = tables.stored_rows(documents, folder)
+    texts = rows.select("row", "document.doc_id", "document.text")
+    dropped = row_groups(texts, folder).filter("not kept").select("row")
+    return tables.without(rows, tables.stored(dropped, folder, "dropped"))
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

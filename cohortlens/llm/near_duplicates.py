@@ -141,7 +141,7 @@ def family_links(table: pa.Table) -> pa.Table:
     return pa.table({"leader": pa.array(np.full(len(a), leader)), "a": pa.array(a), "b": b})
 
 
-def links(sketch: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
+def links(sketch: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     """Links (a, b) between different shingle sets; connected as all similar pairs are."""
     placed = sketch.select("shingle_set", F.explode("bands").alias("bucket"))
     led = placed.groupBy("bucket").agg(F.min("shingle_set").alias("leader"), F.max("shingle_set").alias("last"))
@@ -156,8 +156,8 @@ def links(sketch: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
     wanted = members.select("shingle_set").union(members.select("leader")).distinct()
     rows = sketch.join(wanted, "shingle_set").groupBy("shingle_set").agg(F.min("row").alias("row"), F.min("n_shingles").alias("n_shingles"))
     rows = tables.stored(rows, folder, "rows")
-    texts = tables.numbered(documents, "text").join(tables.if_small(rows.select("row")), "row", "left_semi").select("text")
-    sets = tables.stored(texts.mapInArrow(shingle_sets, SETS), folder, "sets")
+    wanted_texts = texts.join(tables.if_small(rows.select("row")), "row", "left_semi").select("text")
+    sets = tables.stored(wanted_texts.mapInArrow(shingle_sets, SETS), folder, "sets")
 
     parts = (
         members.join(rows, "shingle_set")
@@ -198,10 +198,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     each component. Repeated rows share a component; other columns are ignored;
     an empty table gives an empty result.
     """
-    spark = documents.sparkSession
-    folder = tables.run_folder(spark, "near-duplicates")
-    sketch = tables.stored(tables.numbered(documents, "doc_id", "text").mapInArrow(sketches, SKETCH), folder, "sketch")
-    roots = components.connected(links(sketch, documents, folder), folder)
+    folder = tables.run_folder(documents.sparkSession, "near-duplicates")
+    return row_components(tables.stored_rows(documents.select("doc_id", "text"), folder), folder)
+
+
+def row_components(stored_rows: DataFrame, folder: str) -> DataFrame:
+    """Component of every row of a table of stored rows, as ``near_duplicates`` returns it."""
+    texts = stored_rows.select("row", "document.doc_id", "document.text")
+    sketch = tables.stored(texts.mapInArrow(sketches, SKETCH), folder, "sketch")
+    roots = components.connected(links(sketch, texts.select("row", "text"), folder), folder)
     rows = sketch.select("row", "doc_id", "n_shingles", "shingle_set")
     joined = rows.join(roots.withColumnRenamed("node", "shingle_set"), "shingle_set", "left").withColumn(
         "root", F.coalesce("root", "shingle_set")
@@ -222,9 +227,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """Rows of ``documents``, all columns, with one row of each component."""
-    dropped = near_duplicates(documents).filter("not first").select("row")
     folder = tables.run_folder(documents.sparkSession, "near-copies")
-    return tables.without(documents, tables.stored(dropped, folder, "dropped"))
+    rows = tables.stored_rows(documents, folder)
+    dropped = row_components(rows, folder).filter("not first").select("row")
+    return tables.without(rows, tables.stored(dropped, folder, "dropped"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import session
@@ -23,19 +23,26 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(documents: DataFrame, *columns: str) -> DataFrame:
+def numbered(documents: DataFrame, *columns: str | Column) -> DataFrame:
     """``columns`` of ``documents`` with a number ``row`` that tells repeated rows apart.
 
-    The numbers follow the partitions of the scan, so two calls on the same
-    stored table give a row the same number.
+    The numbers hold for one scan: another one may split the files otherwise.
     """
     return documents.select(F.monotonically_increasing_id().alias("row"), *columns)
 
 
-def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows of ``documents``, all columns, but for the stored row numbers ``dropped``."""
-    whole = documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
-    return whole.join(if_small(dropped), "row", "left_anti").select("document.*")
+def stored_rows(documents: DataFrame, folder: str) -> DataFrame:
+    """Store each row of ``documents`` as ``document`` with its number ``row``.
+
+    Steps that bring rows together by number all read this table, so the number
+    of a row stays the same however their scans are split.
+    """
+    return stored(numbered(documents, F.struct("*").alias("document")), folder, "documents")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents of the table ``rows`` of stored rows, but for the stored numbers ``dropped``."""
+    return rows.join(if_small(dropped), "row", "left_anti").select("document.*")
 
 
 def if_small(stored_rows: DataFrame, limit: int = 2_000_000) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from cohortlens.llm import exact_duplicates, near_duplicates, packing
+from cohortlens.llm import exact_duplicates, near_duplicates, packing, tables
 
 SCHEMA = "doc_id long, text string, row string"
 
@@ -60,6 +60,27 @@ def test_exact_duplicates_match_a_dictionary(spark, key):
     assert sum(r["kept"] for r in found) == len(groups)
 
 
+@pytest.mark.parametrize("drop", [exact_duplicates.without_copies, near_duplicates.without_near_duplicates])
+def test_one_row_of_each_text_stays_when_scans_split_differently(spark, tmp_path, monkeypatch, drop):
+    texts = [" ".join(f"w{k}x{j}" for j in range(20)) for k in range(60)]
+    rows = [(copy * 100 + k, text, "x") for k, text in enumerate(texts) for copy in range(1 + k % 3)]
+    spark.createDataFrame(rows, SCHEMA).repartition(12).write.parquet(str(tmp_path / "documents"))
+    stored, option = tables.stored, "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(option)
+
+    def stored_then_split(*args):
+        found = stored(*args)
+        spark.conf.set(option, "1m")
+        return found
+
+    monkeypatch.setattr(tables, "stored", stored_then_split)
+    try:
+        kept = drop(spark.read.parquet(str(tmp_path / "documents"))).collect()
+    finally:
+        spark.conf.set(option, before)
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+
+
 def test_a_full_bucket_splits_and_keeps_every_text():
     index = exact_duplicates.HashRange(owner_bits=4)
     texts = [str(k).encode() for k in range(3000)]
