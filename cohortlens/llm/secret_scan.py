@@ -12,6 +12,7 @@ import json
 import re
 from base64 import b64decode
 from binascii import Error, unhexlify
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,11 @@ ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
-# Base64 may break over lines, as in key files.
+# First and last line of a key file, and what stands between them: header lines,
+# escaped line breaks and padding, and pieces of base64.
+KEY_MARK = re.compile(r"-----(BEGIN|END) ([A-Z0-9 ]+)-----")
+KEY_PART = re.compile(r"[A-Za-z0-9-]++:\x20[^\r\n\\]*+|\\+(?:u003[dD]|[nrt])|([A-Za-z0-9+/]++=*+)")
+# Base64 outside key files may break over lines as well.
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}(?:\r?\n[A-Za-z0-9+/_-]{16,})*={0,2}")
 LONG_HEX = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{2}){24,}(?![0-9A-Za-z])")
 SCHEMA = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
@@ -93,6 +98,20 @@ def structure(data: bytes) -> str | None:
     return None
 
 
+def key_files(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and joined base64 of each body between a BEGIN and its END line.
+
+    Lines may be of any length, indented, quoted or joined by escaped breaks.
+    """
+    begin = None
+    for mark in KEY_MARK.finditer(text):
+        if begin and mark[1] == "END" and mark[2] == begin[2]:
+            parts = [m for m in KEY_PART.finditer(text, begin.end(), mark.start()) if m[1]]
+            if parts:
+                yield parts[0].start(), parts[-1].end(), "".join(m[1] for m in parts)
+        begin = mark if mark[1] == "BEGIN" else None
+
+
 def confirmed_spans(text: str, _: list[Span]) -> list[Span]:
     found: list[Span] = []
     if "eyJ" in text:
@@ -103,11 +122,16 @@ def confirmed_spans(text: str, _: list[Span]) -> list[Span]:
                 continue
             if isinstance(header, dict) and "alg" in header:
                 found.append(("signed_token", *m.span()))
+    files = []
+    if "-----BEGIN " in text:
+        for start, end, body in key_files(text):
+            if kind := structure(from_base64(body)):
+                files.append((kind, start, end))
     for pattern, decode in ((BASE64, from_base64), (LONG_HEX, unhexlify)):
         for m in pattern.finditer(text):
-            if kind := structure(decode(m[0])):
+            if (kind := structure(decode(m[0]))) and not any(a < m.end() and m.start() < b for _, a, b in files):
                 found.append((kind, *m.span()))
-    return found
+    return found + files
 
 
 def secrets(documents: DataFrame) -> DataFrame:

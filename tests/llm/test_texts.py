@@ -25,6 +25,18 @@ def test_encoded_secrets_need_a_structure():
         assert found == ([(kind, 2, 2 + len(text))] if kind else [])
 
 
+def test_key_files_are_found_in_any_layout():
+    # A made-up key of the right structure whose last line holds 4 characters.
+    key = bytes([0x30, 0x81, 238, 2, 1, 0, 4, 0x81, 200]) + b"k" * 200 + bytes([4, 30]) + b"m" * 30
+    body = b64encode(key).decode()
+    lines = [body[k : k + 64] for k in range(0, len(body), 64)]
+    assert len(lines[-1]) == 4
+    for gap in ("\n", "\r\n", "\n    ", "\\n", "\\r\\n", '\\n"\n  "'):
+        text = gap.join(["é -----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY----- end"])
+        start = text.index(lines[0])
+        assert secret_scan.confirmed_spans(text, []) == [("der_key", start, text.index(gap + "-----END"))]
+
+
 def test_disguised_data_is_found_at_its_source():
     cases = {
         "write to jane.doe [at] example (dot) com now": ("email", "jane.doe [at] example (dot) com"),
