@@ -2,8 +2,8 @@
 
 Plain patterns find e-mail and IP addresses, card and phone numbers. Texts with
 signs of disguise are rewritten by small transducers, which turn look-alike
-letters, spelled digits and written-out ``at`` and ``dot`` into plain characters
-and remember where each came from. What the same patterns find in the rewritten
+letters, spelled digits and written-out ``at`` and ``dot``, in English, German,
+French and Spanish, into plain characters and remember where each came from. What the same patterns find in the rewritten
 text is reported at its place in the source.
 """
 
@@ -27,18 +27,37 @@ SCHEMA = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_
 # Letters and signs that look like plain ones: Cyrillic, Greek and accent-free forms.
 LOOKALIKES = dict(zip("аеорсухіјѕԁһӏΑΒΕΖΗΙΚΜΝΟΡΤΥΧονρ＠．＋․。", "aeopcyxijsdhlABEZHIKMNOPTYXovp@.+..", strict=True))
 LOOKALIKES |= {chr(0xFF10 + k): str(k) for k in range(10)} | {chr(0xFF21 + k + s): chr(65 + k + s) for k in range(26) for s in (0, 32)}
-# Digits as English words.
-DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-DIGIT = "|".join(DIGITS)
+# Digits as English, German, French and Spanish words.
+DIGITS = {
+    word: str(digit)
+    for digit, spelled in enumerate((
+        "zero oh null zéro cero", "one eins un uno", "two zwei zwo deux dos", "three drei trois tres", "four vier quatre cuatro",
+        "five fünf fuenf cinq cinco", "six sechs seis", "seven sieben sept siete", "eight acht huit ocho", "nine neun neuf nueve",
+    ))
+    for word in spelled.split()
+}
 LOOKALIKE = re.compile(f"[{''.join(LOOKALIKES)}]")
-SPELLED = re.compile(rf"\b(?:plus[\s-]+)?(?:(?:{DIGIT})\b[\s.-]*){{7,}}", re.I)
-SPELLED_PART = re.compile(rf"plus|{DIGIT}|[\s.-]+", re.I)
-DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
-AT = r"(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+)"
-DISGUISED = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]+(?:(?:\.|{DOT})[A-Za-z0-9_%+-]+)*?(?:{AT}[A-Za-z0-9-]+(?:{DOT}[A-Za-z0-9-]+)+|\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+|@[A-Za-z0-9-]+(?:{DOT}[A-Za-z0-9-]+)+)", re.I)
+DOT_WORD, AT_WORD = "dot|punkt|point|punto", "at|ät|klammeraffe|arobase|arrobase|arroba"
+DOT = rf"(?:\s*[\[({{<]\s*(?:{DOT_WORD}|\.)\s*[\])}}>]\s*|\s+(?:{DOT_WORD})\s+)"
+AT = rf"(?:\s*[\[({{<]\s*(?:{AT_WORD}|@)\s*[\])}}>]\s*|\s+(?:{AT_WORD})\s+)"
+# "At" is an everyday word, as are "point" and "punto": bare, they do not make an address together ("at this point in").
+PLAIN_AT = r"\s+at\s+(?![A-Za-z0-9-]+\s+(?:point|punto)\s)"
+BRACKET_AT = rf"\s*[\[({{<]\s*(?:{AT_WORD}|@)\s*[\])}}>]\s*"
+OTHER_AT = rf"\s+(?:{AT_WORD[3:]})\s+"
+NAME = r"[A-Za-z0-9-]+"
+DISGUISED = re.compile(
+    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]+(?:(?:\.|{DOT})[A-Za-z0-9_%+-]+)*?"
+    rf"(?:{PLAIN_AT}{NAME}(?:{DOT}{NAME})+|(?:{BRACKET_AT}|{OTHER_AT}){NAME}(?:(?:\.|{DOT}){NAME})+|@{NAME}(?:{DOT}{NAME})+)",
+    re.I,
+)
 SIGN = re.compile(rf"({AT})|({DOT})", re.I)
+# Numbers in a row, as numerals or spelled, with plain or disguised signs between them.
+SPELLED = rf"(?<!\w)(?:{'|'.join(DIGITS)})(?!\w)"
+PLUS = r"(?<!\w)(?:plus|m[aá]s)[\s-]+"
+NUMBERS = re.compile(rf"(?:{PLUS})?(?:{SPELLED}|[0-9]++)(?:(?:{DOT}|[\s.()-]*+)(?:{SPELLED}|[0-9]++))+", re.I)
+NUMBER_PART = re.compile(rf"(?P<plus>{PLUS})|(?P<spelled>{SPELLED})|(?P<numeral>[0-9]+)|(?P<dot>{DOT})|(?P<gap>[\s.()-]+)", re.I)
 # A disguised address has one of these; other texts need no rewriting for it.
-HINT = re.compile(r"\bdot\b|[\[({<]\s*(?:at|@|\.)\s*[\])}>]", re.I)
+HINT = re.compile(rf"\b(?:{DOT_WORD}|{AT_WORD[3:]})\b|[\[({{<]\s*(?:at|@|\.)\s*[\])}}>]", re.I)
 
 
 def luhn(digits: str) -> bool:
@@ -100,6 +119,30 @@ class Rewritten:
         return "".join(out), starts, ends
 
 
+def plain_numbers(work: Rewritten, run: re.Match) -> None:
+    """Rewrite spelled digits and disguised dots in a run of numbers.
+
+    Spelled digits join each other and keep a space to numerals. Plain dots
+    between them only part groups, unless the run is one IP address.
+    """
+    parts = [*NUMBER_PART.finditer(run.string, *run.span())]
+    kinds = [part.lastgroup for part in parts]
+    if "spelled" not in kinds and "dot" not in kinds:
+        return
+    new, dotted = [], []
+    for k, (part, kind) in enumerate(zip(parts, kinds, strict=True)):
+        text = part[0]
+        if kind == "gap" and "spelled" in kinds[k - 1 : k + 2]:
+            text = "" if kinds[k - 1] == kinds[k + 1] else " "
+        new.append({"plus": "+", "dot": "."}.get(kind) or (DIGITS[text.lower()] if kind == "spelled" else text))
+        dotted.append("." if kind == "gap" and "." in part[0] else new[-1])
+    joined = "".join(dotted)
+    address = ("ip", 0, len(joined)) in base_spans(joined)
+    for part, text in zip(parts, dotted if address else new, strict=True):
+        if text != part[0]:
+            work.replace(*part.span(), text)
+
+
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that only rewriting shows; those that touch a plain one are left out."""
     source = "".join(LOOKALIKES.get(c, c) for c in text) if not text.isascii() and LOOKALIKE.search(text) else text
@@ -108,11 +151,8 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         for m in DISGUISED.finditer(source):
             for sign in SIGN.finditer(source, *m.span()):
                 work.replace(*sign.span(), "@" if sign[1] else ".")
-    for m in SPELLED.finditer(source):
-        for part in SPELLED_PART.finditer(source, *m.span()):
-            word = part[0].lower()
-            keep = part.end() == m.end() and word not in DIGITS
-            work.replace(*part.span(), part[0] if keep else "+" if word == "plus" else DIGITS.get(word, ""))
+    for run in NUMBERS.finditer(source):
+        plain_numbers(work, run)
     if source is text and not work.edits:
         return []
     new, starts, ends = work.finish()

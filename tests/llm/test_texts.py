@@ -42,6 +42,18 @@ def test_disguised_data_is_found_at_its_source():
         "write to jane.doe [at] example (dot) com now": ("email", "jane.doe [at] example (dot) com"),
         "call plus four nine one seven one two three four five six seven now": ("phone", "plus four nine one seven one two three four five six seven"),
         "jаne@exаmple.com": ("email", "jаne@exаmple.com"),
+        "host 192[.]168[.]1[.]10 un serveur": ("ip", "192[.]168[.]1[.]10"),
+        "ping 10 dot 0 dot 0 dot 1 now": ("ip", "10 dot 0 dot 0 dot 1"),
+        "an eins null punkt null punkt null punkt sieben senden": ("ip", "eins null punkt null punkt null punkt sieben"),
+        "one nine two.one six eight.one.one zero": ("ip", "one nine two.one six eight.one.one zero"),
+        "call +1 five five five 123 4567 now": ("phone", "+1 five five five 123 4567"),
+        "más tres cuatro seis uno dos tres 456 789": ("phone", "más tres cuatro seis uno dos tres 456 789"),
+        "plus trois trois six un deux trois quatre cinq six sept huit": ("phone", "plus trois trois six un deux trois quatre cinq six sept huit"),
+        "four.one.one.one one one one one one one one one one one one one": ("card", "four.one.one.one one one one one one one one one one one one one"),
+        "marie arobase exemple point fr": ("email", "marie arobase exemple point fr"),
+        "jan (ät) beispiel punkt de": ("email", "jan (ät) beispiel punkt de"),
+        "look at this point in time": None,
+        "in 2019 five of 12 came": None,
         "look at the. dot of it": None,
         "one of the two at home": None,
     }
