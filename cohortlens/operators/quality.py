@@ -1,8 +1,8 @@
 """Declarative data checks, schema contracts and source freshness.
 
 Row-level checks return a DataFrame of failing rows and pass when it is empty.
-The report runs every check as an aggregate, so a table is scanned once per
-check group, never collected.
+The report counts the values of all checked columns of a table in one scan and
+derives every check from these counts, for one build or for many at once.
 """
 
 from __future__ import annotations
@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -120,57 +121,85 @@ def declared_checks(catalog: Sequence[str]) -> list[Check]:
     return checks
 
 
-def _failure_count(check: Check, models: dict[str, DataFrame]) -> DataFrame:
-    """One-row DataFrame with the failure count of ``check``."""
-    rows = check.failing_rows(models)
-    return rows.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(check.model).alias("model"),
-        F.lit(check.check_name).alias("check_name"),
-        F.lit(check.column_name).alias("column_name"),
-        F.col("failures").cast("bigint").alias("failures"),
-    )
+def checked_columns(checks: Sequence[Check]) -> list[tuple[str, str]]:
+    """Model and name of every checked column; its place in the list is its number."""
+    return sorted({(c.model, c.column_name) for c in checks})
 
 
-def quality_report(models: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """Failure count and pass/fail status per check.
+def checked_values(df: DataFrame, model: str, checks: Sequence[Check], build: Column | None = None) -> DataFrame:
+    """One row per row of ``model`` and checked column with its value, in one scan.
 
-    NULL counts of one model are computed together in a single aggregate over
-    that model; grouped checks (unique, accepted values, relationships) each
-    run as one distributed aggregation or anti join.
+    ``build`` numbers the build that is the first to see a row. Where a value may be
+    the parent of another model's column, it is listed under that column as well.
+    A column of which only NULLs count has one other value.
     """
-    parts: list[DataFrame] = []
-    null_checks: dict[str, list[Check]] = {}
-    for c in checks:
-        if c.check_name == "not_null":
-            null_checks.setdefault(c.model, []).append(c)
-        else:
-            parts.append(_failure_count(c, models))
-    for model, group in null_checks.items():
-        counts = models[model].agg(
-            *[F.count_if(F.col(c.column_name).isNull()).alias(f"n{i}") for i, c in enumerate(group)]
-        )
-        stack = F.expr(
-            "stack({n}, {args}) as (check_name, column_name, failures)".format(
-                n=len(group),
-                args=", ".join(f"'not_null', '{c.column_name}', n{i}" for i, c in enumerate(group)),
-            )
-        )
-        parts.append(
-            counts.select(stack).select(
-                F.lit(model).alias("model"),
-                "check_name",
-                "column_name",
-                F.col("failures").cast("bigint").alias("failures"),
-            )
-        )
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.withColumn(
-        "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))
+    number = {column: n for n, column in enumerate(checked_columns(checks))}
+    pairs = {(number[c.model, c.column_name], c.column_name, False) for c in checks if c.model == model}
+    pairs |= {(number[c.model, c.column_name], c.parent_field, True) for c in checks if c.parent_model == model}
+    compared = {number[c.model, c.column_name] for c in checks if c.check_name != "not_null"}
+    listed = []
+    for column, source, is_parent in sorted(pairs):
+        value = F.col(source).cast("string") if column in compared else F.when(F.col(source).isNotNull(), F.lit(""))
+        listed.append(F.struct(F.lit(column).alias("column"), F.lit(is_parent).alias("is_parent"), value.alias("value")))
+    return df.select((F.lit(0) if build is None else build).cast("int").alias("build"), F.inline(F.array(*listed)))
+
+
+def rules(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+    columns = checked_columns(checks)
+    return spark.createDataFrame(
+        [(columns.index((c.model, c.column_name)), c.model, c.check_name, c.column_name, list(c.values)) for c in checks],
+        "column int, model string, check_name string, column_name string, accepted array<string>",
     )
 
 
+def new_failures(before: Column | int = 0) -> Column:
+    """What ``n`` new rows of a value add to a check, of which ``before`` rows were there."""
+    check, n, before = F.col("check_name"), F.col("n"), F.lit(before)
+    return (
+        F.when(F.col("value").isNull(), F.when(check == "not_null", n))
+        .when((check == "relationships") & ~F.col("has_parent"), n)
+        .when((check == "unique") & (before < 2) & (before + n >= 2), 1)
+        .when((check == "accepted_values") & (before == 0) & (n > 0) & ~F.array_contains("accepted", F.col("value")), 1)
+    )
+
+
+def with_status(report: DataFrame) -> DataFrame:
+    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+
+
+def quality_report(models: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """Failure count and pass/fail status per check; each model is scanned once for all its checks."""
+    needed = {c.model for c in checks} | {c.parent_model for c in checks if c.parent_model}
+    values = reduce(DataFrame.unionByName, (checked_values(models[name], name, checks) for name in sorted(needed)))
+    counts = values.groupBy("column", "value").agg(F.count_if(~F.col("is_parent")).alias("n"), F.bool_or("is_parent").alias("has_parent"))
+    declared = F.broadcast(rules(counts.sparkSession, checks))
+    key = ["model", "check_name", "column_name"]
+    failures = F.coalesce(F.sum(new_failures()), F.lit(0)).cast("bigint").alias("failures")
+    found = counts.join(declared, "column").groupBy(*key).agg(failures)
+    # A model without rows has no values, and passes.
+    return with_status(declared.select(*key).join(found, key, "left").select(*key, F.coalesce("failures", F.lit(0).cast("bigint")).alias("failures")))
+
+
+def failure_history(values: DataFrame, checks: Sequence[Check], builds: int) -> DataFrame:
+    """Failures of every check after each of ``builds`` builds, from the checked values of all models.
+
+    Rows stay once a build has seen them, and parents are there from the first build
+    on. So a build's failures are those of the build before and what its new rows
+    add. Columns: model, check_name, column_name, build, failures, status.
+    """
+    earlier = Window.partitionBy("column", "value").orderBy("build").rowsBetween(Window.unboundedPreceding, -1)
+    counts = values.groupBy("column", "value", "build").agg(F.count_if(~F.col("is_parent")).alias("n"), F.bool_or("is_parent").alias("parent"))
+    counts = counts.withColumn("has_parent", F.bool_or("parent").over(Window.partitionBy("column", "value")))
+    counts = counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    declared = rules(values.sparkSession, checks)
+    key = ["model", "check_name", "column_name"]
+    added = counts.join(F.broadcast(declared), "column").groupBy(*key, "build").agg(F.sum(new_failures(F.col("before"))).alias("added"))
+    every = declared.select(*key, F.explode(F.sequence(F.lit(0), F.lit(builds - 1))).alias("build"))
+    so_far = F.sum("added").over(Window.partitionBy(*key).orderBy("build"))
+    failures = F.coalesce(so_far, F.lit(0)).cast("bigint").alias("failures")
+    return with_status(every.join(added, [*key, "build"], "left").select(*key, "build", failures))
+
+
 def null_value_failures(models: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """NULL counts for the not-null checks, as ``model, column, null_rows``."""
     only = [c for c in checks if c.check_name == "not_null"]

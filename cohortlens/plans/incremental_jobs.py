@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.catalog import catalog_names
-from cohortlens.operators.activity import daily_columns, daily_user_events
+from cohortlens.operators.activity import daily_user_events
 from cohortlens.plans.jobs import EVENT_NAMES, STAGE_EVENTS_SQL, STAGE_USERS_SQL
 from cohortlens.plans.incremental import DailyTable, drift, refresh_daily, reload_cutoff_frame, repair_days, replay_daily_refresh
 from cohortlens.plans.pipeline import PERIOD_END, PERIOD_START, EngagementPipeline
 from cohortlens.plans.warehouse import Warehouse
-from cohortlens.sources.tables import read_by_date
 
 # The stored state an incremental run starts from: a build up to this end,
 # from the rows loaded by its midnight.
@@ -64,11 +63,8 @@ def refresh_daily_user_events_job(spark: SparkSession, data_dir: str) -> DataFra
 def replayed_table(spark: SparkSession, data_dir: str, name: str = "replay_daily_refresh") -> tuple[EngagementPipeline, DailyTable]:
     p = EngagementPipeline(spark, data_dir)
     wh, table = _table(spark, name)
-    users = wh.table(p.stage_users, "staging", "stage_users")
-    replay_daily_refresh(
-        spark, table, p.raw.raw_events, users, p.events, PERIOD_START,
-        REPLAY_FIRST_RUN, REPLAY_LAST_RUN, lookback_days=LOOKBACK_DAYS,
-    )
+    users = wh.stored(p.stage_users, "staging", "stage_users")
+    replay_daily_refresh(table, p.raw.raw_events, users, p.events, PERIOD_START, REPLAY_FIRST_RUN, REPLAY_LAST_RUN, LOOKBACK_DAYS)
     return p, table
 
 
@@ -113,11 +109,11 @@ def schema_evolution_refresh_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def daily_range_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One week of the stored daily table; only that week's partitions are read."""
+    """One week of the stored daily table; only that week's files are read."""
     p = EngagementPipeline(spark, data_dir)
-    wh, table = _table(spark, "daily_range_scan")
+    _, table = _table(spark, "daily_range_scan")
     table.full_build(daily_user_events(p.raw.raw_events, p.stage_users, p.events, PERIOD_START, PERIOD_END), p.events)
-    return read_by_date(spark, table.path, SCAN_START, SCAN_END, columns=daily_columns(p.events), schema=wh.daily_schema(p.events))
+    return table.read(SCAN_START, SCAN_END)
 
 
 # ------------------------------------------------------------ reference SQL

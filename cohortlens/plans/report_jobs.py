@@ -222,9 +222,9 @@ def validate_raw_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ checks
 
 
-def models(p: EngagementPipeline) -> dict[str, DataFrame]:
-    """Every checked model of one build, as lazy DataFrames."""
-    daily = p.daily
+def models(p: EngagementPipeline, daily: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every checked model of one build, as lazy DataFrames; ``daily`` is a stored daily table."""
+    daily = p.daily if daily is None else daily
     return {
         "stage_events": p.stage_events,
         "stage_users": p.stage_users,
@@ -240,7 +240,9 @@ def models(p: EngagementPipeline) -> dict[str, DataFrame]:
 
 def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
-    return quality.quality_report(models(p), quality.declared_checks(p.events))
+    # Four of the models read the daily table, so it is computed once.
+    daily = Warehouse.fresh(spark, "quality_report").stored(p.daily, "intermediate", "daily_user_events")
+    return quality.quality_report(models(p, daily), quality.declared_checks(p.events))
 
 
 def null_value_failures_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Where a relation goes that names no namespace of its own.
 DEFAULT_NAMESPACE = "staging"
@@ -38,11 +37,12 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def claim(spark: SparkSession, namespace: str | None, name: str, root: str) -> str:
-    """Catalog name of a relation to create or replace.
+def claim(spark: SparkSession, namespace: str | None, name: str, root: str, kind: str) -> str:
+    """Catalog name of a relation to create or replace as a ``VIEW`` or ``TABLE``.
 
     Everything this library registers carries a mark. An entry without it belongs
-    to someone else: it stays, and the call fails.
+    to someone else: it stays, and the call fails. An own entry of the other kind
+    makes room; the files of a table stay.
     """
     namespace = schema_name(namespace, DEFAULT_NAMESPACE)
     ensure_namespace(spark, namespace, root)
@@ -51,34 +51,31 @@ def claim(spark: SparkSession, namespace: str | None, name: str, root: str) -> s
         marks = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
         if marks.get("created_by") != "cohortlens":
             raise ValueError(f"{qualified} exists and was not created by this library")
+        found = "VIEW" if spark.catalog.getTable(qualified).tableType == "VIEW" else "TABLE"
+        if found != kind:
+            spark.sql(f"DROP {found} {qualified}")
     return qualified
 
 
 def publish_sql_view(spark: SparkSession, namespace: str | None, name: str, select_sql: str, root: str) -> DataFrame:
     """A catalog view ``namespace.name`` defined by SQL text over catalog tables."""
-    qualified = claim(spark, namespace, name, root)
+    qualified = claim(spark, namespace, name, root, "VIEW")
     spark.sql(f"CREATE OR REPLACE VIEW {qualified} {MARK} AS {select_sql}")
     return spark.table(qualified)
 
 
-def register_external(
-    spark: SparkSession, namespace: str | None, name: str, path: str, schema: StructType, root: str, partition_by: str | None = None
-) -> DataFrame:
-    """Register Parquet files at ``path`` as the catalog table ``namespace.name``.
-
-    With ``partition_by`` the table is partitioned by that folder column and
-    its partitions are discovered from the folders.
-    """
-    qualified = claim(spark, namespace, name, root)
+def register_external(spark: SparkSession, namespace: str | None, name: str, path: str, schema: StructType, root: str) -> DataFrame:
+    """Register Parquet files at ``path`` as the catalog table ``namespace.name``."""
+    qualified = claim(spark, namespace, name, root, "TABLE")
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parts = f"PARTITIONED BY (`{partition_by}`) " if partition_by else ""
-    spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet {parts}LOCATION '{path}' {MARK}")
-    if partition_by:
-        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+    spark.sql(f"CREATE TABLE {qualified} ({columns_sql(schema)}) USING parquet LOCATION '{path}' {MARK}")
     return spark.table(qualified)
 
 
+def columns_sql(schema: StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 def publish_table(df: DataFrame, namespace: str | None, name: str, root: str) -> DataFrame:
     """Replace the table ``namespace.name`` by ``df`` and return a reader of the new rows.
 
@@ -107,52 +104,13 @@ def write_by_date(df: DataFrame, path: str, date_col: str = "reporting_date", mo
     )
 
 
-def overwrite_dates(df: DataFrame, path: str, date_col: str = "reporting_date") -> None:
-    """Replace only the date partitions present in ``df``; all others stay untouched.
-
-    Uses dynamic partition overwrite as a writer option on a path write.
-    """
-    (
-        df.hint("rebalance", date_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_col)
-        .parquet(path)
-    )
-
-
-def read_by_date(
-    spark: SparkSession,
-    path: str,
-    start: dt.date | None = None,
-    end: dt.date | None = None,
-    date_col: str = "reporting_date",
-    columns: list[str] | None = None,
-    schema: StructType | None = None,
-) -> DataFrame:
-    """Read a date-partitioned table for ``[start, end)``.
-
-    With a known ``schema`` only files of those dates are opened; without one,
-    Spark first reads the footers of all dates to merge their columns.
-    """
-    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", "true")
-    df = reader.parquet(path)
-    if start is not None:
-        df = df.where(F.col(date_col) >= F.lit(start))
-    if end is not None:
-        df = df.where(F.col(date_col) < F.lit(end))
-    if columns is not None:
-        df = df.select(*columns)
-    return df
-
-
-class VersionedTable:
-    """A table stored as immutable versions, each with a pointer file of its own.
+class Pointers:
+    """Versions of a stored table, each named by a small pointer file of its own.
 
-    A write puts its rows into a folder that no other write uses and then adds
-    a pointer by a rename; the highest pointer is current. Nothing is deleted or
-    replaced, so a write that stops at any point leaves the table as it was and
-    the next write goes on from there.
+    A write puts its rows into folders that no other write uses and then adds a
+    pointer by a rename; the highest pointer is current. Nothing is deleted or
+    replaced, so a write that stops at any point leaves the table as it was, its
+    readers keep their files, and the next write goes on from there.
     """
 
     POINTER = "_pointer-"
@@ -166,21 +124,48 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def versions(self) -> list[dict]:
-        """All pointers in order: ``{"version": n, "path": ..., "marker": ...}``."""
+    def _read_pointers(self, newest_only: bool) -> list[dict]:
         jvm, fs = self._fs()
+        paths = [status.getPath() for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.POINTER}*")) or []]
         found = []
-        for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.POINTER}*")) or []:
-            stream = fs.open(status.getPath())
+        for path in sorted(paths, key=lambda p: int(p.getName()[len(self.POINTER) :]))[-1 if newest_only else 0 :]:
+            stream = fs.open(path)
             try:
                 found.append(json.loads(jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()))
             finally:
                 stream.close()
-        return sorted(found, key=lambda info: info["version"])
+        return found
+
+    def versions(self) -> list[dict]:
+        """All pointers in order, with ``version`` and ``marker`` among their entries."""
+        return self._read_pointers(newest_only=False)
 
     def current(self) -> dict | None:
         """The newest pointer, or None before the first write."""
-        return next(reversed(self.versions()), None)
+        return next(iter(self._read_pointers(newest_only=True)), None)
+
+    def next_version(self) -> tuple[int, str]:
+        """Number of the next version and a folder name that only this write uses."""
+        info = self.current()
+        version = 1 if info is None else int(info["version"]) + 1
+        return version, f"{version:06d}-{uuid.uuid4().hex[:12]}"
+
+    def switch(self, info: dict) -> dict:
+        """Make the written version ``info`` the current one."""
+        jvm, fs = self._fs()
+        draft = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_draft-{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
+        try:
+            out.write(json.dumps(info).encode("utf-8"))
+        finally:
+            out.close()
+        if not fs.rename(draft, jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.POINTER}{info['version']:06d}")):
+            raise RuntimeError(f"version {info['version']} of {self.root} was written by another job")
+        return info
+
+
+class VersionedTable(Pointers):
+    """A table that every write replaces as a whole."""
 
     def read(self, schema=None) -> DataFrame | None:
         info = self.current()
@@ -190,20 +175,77 @@ class VersionedTable:
         return reader.parquet(info["path"])
 
     def write(self, df: DataFrame, marker: str | None = None) -> dict:
-        """Write ``df`` as the next version and add its pointer."""
-        info = self.current()
-        version = 1 if info is None else int(info["version"]) + 1
-        name = f"{version:06d}-{uuid.uuid4().hex[:12]}"
+        """Write ``df`` as the next version and switch to it."""
+        version, name = self.next_version()
         path = f"{self.root}/v{name}"
         df.write.mode("errorifexists").parquet(path)
-        new = {"version": version, "path": path, "marker": marker}
+        return self.switch({"version": version, "path": path, "marker": marker})
+
+
+class DatedTable(Pointers):
+    """A table by date whose pointers name the folder of every date.
+
+    A write replaces some dates: their rows go to a new folder, and the new
+    pointer names it for them and the former folders for all other dates. So all
+    dates change together, at the one moment of the switch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, date_col: str = "reporting_date"):
+        super().__init__(spark, root)
+        self.date_col = date_col
+
+    def dates(self) -> dict[dt.date, str]:
+        """Folder of every stored date."""
+        info = self.current()
+        return {dt.date.fromisoformat(day): f"{self.root}/{folder}" for day, folder in info["dates"].items()} if info else {}
+
+    def columns(self) -> list[str]:
+        """All columns that a write has had, in order of their first use."""
+        info = self.current()
+        return info["columns"] if info else []
+
+    def read(self, schema: StructType, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+        """Rows of the dates in ``[start, end)``; other dates' files are not even listed.
+
+        Columns of ``schema`` that the files of a date lack are NULL there.
+        """
+        folders = [path for day, path in self.dates().items() if (start is None or day >= start) and (end is None or day < end)]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        stored = StructType([*schema.fields, StructField("commit", StringType())])
+        return self.spark.read.schema(stored).option("basePath", self.root).parquet(*folders).select(*schema.names)
+
+    def write(self, df: DataFrame, marker: str | None = None, keep_others: bool = True) -> dict:
+        """Replace the dates that ``df`` holds, or with ``keep_others`` off all dates."""
+        version, name = self.next_version()
+        folder = f"commit={name}"
+        self.store(df, f"{self.root}/{folder}")
         jvm, fs = self._fs()
-        draft = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_draft-{name}")
-        out = fs.create(draft, False)
-        try:
-            out.write(json.dumps(new).encode("utf-8"))
-        finally:
-            out.close()
-        if not fs.rename(draft, jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.POINTER}{version:06d}")):
-            raise RuntimeError(f"version {version} of {self.root} was written by another job")
-        return new
+        prefix = f"{self.date_col}="
+        written = [status.getPath().getName() for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}"))]
+        new = {name[len(prefix) :]: f"{folder}/{name}" for name in written if name.startswith(prefix)}
+        old = (self.current() if keep_others else None) or {"dates": {}, "columns": []}
+        columns = [*old["columns"], *(c for c in df.columns if c not in old["columns"])]
+        return self.switch({"version": version, "marker": marker, "columns": columns, "dates": old["dates"] | new})
+
+    def store(self, df: DataFrame, path: str) -> None:
+        write_by_date(df, path, self.date_col)
+
+    def publish(self, namespace: str | None, name: str, schema: StructType, root: str) -> DataFrame:
+        """Show the current version as the catalog view ``namespace.name``.
+
+        The view reads a partitioned table of this version alone, so readers
+        change from one version to the next at once. Entries of versions before
+        the last one are dropped; their files stay.
+        """
+        version = self.current()["version"]
+        qualified = claim(self.spark, namespace, f"{name}_v{version}", root, "TABLE")
+        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        self.spark.sql(f"CREATE TABLE {qualified} ({columns_sql(schema)}) USING parquet PARTITIONED BY (`{self.date_col}`) LOCATION '{self.root}/catalog' {MARK}")
+        parts = [f"PARTITION (`{self.date_col}` = '{day}') LOCATION '{path}'" for day, path in self.dates().items()]
+        for at in range(0, len(parts), 500):
+            self.spark.sql(f"ALTER TABLE {qualified} ADD {' '.join(parts[at : at + 500])}")
+        view = publish_sql_view(self.spark, namespace, name, f"SELECT {', '.join(f'`{c}`' for c in schema.names)} FROM {qualified}", root)
+        if version > 2:
+            self.spark.sql(f"DROP TABLE IF EXISTS {claim(self.spark, namespace, f'{name}_v{version - 2}', root, 'TABLE')}")
+        return view
