@@ -35,12 +35,8 @@ def broken_checks(checks: Sequence[quality.Check], model: str) -> list[Column]:
     return found
 
 
-def gated_engagement(p: EngagementPipeline, wh: Warehouse) -> DataFrame:
-    """Build, check and publish ``onboarding.early_engagement`` from valid rows.
-
-    Dropped rows are in ``quarantine.users`` and ``quarantine.events``, whether or
-    not the build passes.
-    """
+def valid_rows(p: EngagementPipeline, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Staged users and events that pass their row checks; the others go to quarantine."""
     checks = quality.declared_checks(p.events)
     reasons = F.array_compact(F.array(*broken_checks(checks, "stage_users"))).alias("reasons")
     checked_users = wh.stored(p.stage_users.select("*", reasons), "staging", "checked_users")
@@ -53,8 +49,16 @@ def gated_engagement(p: EngagementPipeline, wh: Warehouse) -> DataFrame:
     reasons = F.array_compact(F.array(*broken_checks(checks, "stage_events"), orphan)).alias("reasons")
     checked_events = wh.stored(events.select(*staging.STAGE_EVENTS_COLUMNS, reasons), "staging", "checked_events")
     wh.table(checked_events.where(F.size("reasons") > 0), "quarantine", "events")
-    staged = checked_events.where(F.size("reasons") == 0).drop("reasons")
+    return users, checked_events.where(F.size("reasons") == 0).drop("reasons")
+
 
+def gated_engagement(p: EngagementPipeline, wh: Warehouse) -> DataFrame:
+    """Build, check and publish ``onboarding.early_engagement`` from valid rows.
+
+    Dropped rows are in ``quarantine.users`` and ``quarantine.events``, whether or
+    not the build passes.
+    """
+    users, staged = valid_rows(p, wh)
     counts = activity.count_events_by_day(staged, p.events)
     daily = wh.read_daily(p.events, wh.write_daily(activity.fill_days(counts, users, p.events, p.start, p.end), p.events))
     first_week = p.first_week(daily)
@@ -70,7 +74,7 @@ def gated_engagement(p: EngagementPipeline, wh: Warehouse) -> DataFrame:
         "fact_events": features.fact_events(staged),
         "fact_daily_user_events": features.fact_daily_user_events(daily, p.events),
     }
-    failed = quality.quality_report(relations, checks).where("failures > 0").collect()
+    failed = quality.quality_report(relations, quality.declared_checks(p.events)).where("failures > 0").collect()
     if failed:
         raise FailedChecks(", ".join(f"{r['model']}: {r['check_name']} {r['column_name']} ({r['failures']})" for r in failed))
     return wh.table(engagement, "onboarding", "early_engagement")

@@ -121,7 +121,7 @@ def daily_range_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # The incremental tables stated directly: a day keeps the counts of the last
 # run that recomputed it, so each day's events are those loaded by that run.
 
-_STAGED_LOADED = STAGE_EVENTS_SQL.replace("END AS event_at\nFROM raw_events", "END AS event_at, loaded_at\nFROM raw_events")
+STAGED_LOADED_SQL = STAGE_EVENTS_SQL.replace("END AS event_at\nFROM raw_events", "END AS event_at, loaded_at\nFROM raw_events")
 
 
 def _daily_sql(end: str, loaded_by: str = "TRUE") -> str:
@@ -134,7 +134,7 @@ def _daily_sql(end: str, loaded_by: str = "TRUE") -> str:
     return f"""
 WITH su AS ({STAGE_USERS_SQL}),
 spine AS (SELECT CAST(x AS DATE) AS date_day FROM range(DATE '2025-03-03', DATE '{end}', INTERVAL 1 DAY) t(x)),
-se AS (SELECT *, CAST(timezone('UTC', event_at) AS DATE) AS d FROM ({_STAGED_LOADED}) s WHERE event_at IS NOT NULL),
+se AS (SELECT *, CAST(timezone('UTC', event_at) AS DATE) AS d FROM ({STAGED_LOADED_SQL}) s WHERE event_at IS NOT NULL),
 counts AS (SELECT d, user_id, count(*) AS cnt_total_events, {counts}
            FROM se WHERE user_id IS NOT NULL AND ({loaded_by}) GROUP BY 1, 2)
 SELECT md5(strftime(s.date_day, '%Y-%m-%d') || '-' || su.user_id) AS unique_key,

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from cohortlens.functions.time import parse_date_prefix_sql, parse_event_time_sql
 from cohortlens.operators.activity import daily_columns
-from cohortlens.operators.quality import daily_contract, enforce_contract
+from cohortlens.operators.quality import daily_contract, declared_contracts, enforce_contract
 from cohortlens.session import run_dir
 from cohortlens.sources import tables
 from cohortlens.sources.raw import RAW_SCHEMAS
@@ -73,6 +73,10 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def catalog_view(self, namespace: str, name: str, sql: str) -> DataFrame:
+        """Publish a view; one whose model has a contract is checked against it first."""
+        contract = declared_contracts([]).get(name)
+        if contract:
+            enforce_contract(self.spark.sql(sql), contract, name)
         return tables.publish_sql_view(self.spark, namespace, name, sql, self.root)
 
     def stage(self, data_dir: str, invalid_label: str = "drop", loaded_by: dt.datetime | None = None) -> None:

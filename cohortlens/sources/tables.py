@@ -174,12 +174,16 @@ class VersionedTable(Pointers):
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(info["path"])
 
-    def write(self, df: DataFrame, marker: str | None = None) -> dict:
-        """Write ``df`` as the next version and switch to it."""
+    def draft(self, df: DataFrame, marker: str | None = None) -> dict:
+        """Write ``df`` as a version that readers see once ``switch`` is called with the result."""
         version, name = self.next_version()
         path = f"{self.root}/v{name}"
         df.write.mode("errorifexists").parquet(path)
-        return self.switch({"version": version, "path": path, "marker": marker})
+        return {"version": version, "path": path, "marker": marker}
+
+    def write(self, df: DataFrame, marker: str | None = None) -> dict:
+        """Write ``df`` as the next version and switch to it."""
+        return self.switch(self.draft(df, marker))
 
 
 class DatedTable(Pointers):

@@ -9,7 +9,7 @@ import time
 import pytest
 
 from cohortlens.operators.profiles import unknown_event_names
-from cohortlens.plans import gated, history, sync
+from cohortlens.plans import build, gated, history, incremental, jobs, report_jobs, sync, tested
 from cohortlens.plans.incremental import DailyTable, repair_days
 from cohortlens.plans.pipeline import EngagementPipeline
 from cohortlens.plans.report_jobs import EVENTS_FRESHNESS_AS_OF
@@ -83,14 +83,38 @@ def test_a_repair_rewrites_only_days_that_missed_events(spark, tmp_path):
 
     table = DailyTable(spark, str(tmp_path / "daily"))
     table.full_build(daily(1, 2, 3), ["log_in"])
-    before = {f.name for f in (tmp_path / "daily" / "reporting_date=2025-03-10").iterdir()}
+    before = table.store.dates()
     fresh = daily(1, 5, 3)
     assert [tuple(r) for r in repair_days(table, fresh, ["log_in"]).collect()] == [(dt.date(2025, 3, 11), 1, 3)]
     assert repair_days(table, fresh, ["log_in"]).count() == 0
-    assert {f.name for f in (tmp_path / "daily" / "reporting_date=2025-03-10").iterdir()} == before
+    changed = {day for day, folder in table.store.dates().items() if folder != before[day]}
+    assert changed == {dt.date(2025, 3, 11)}
     assert sorted(r["cnt_total_events"] for r in table.read().collect()) == [1, 3, 5]
 
 
+def test_a_refresh_that_stops_while_writing_loses_nothing(spark, sf0001, tmp_path, monkeypatch):
+    p = EngagementPipeline(spark, sf0001)
+
+    def refresh(table, day):
+        incremental.run_of_day(table, p.raw.raw_events, p.stage_users, p.events, p.start, dt.date(2025, 3, day))
+
+    stopped, undisturbed = (DailyTable(spark, str(tmp_path / name)) for name in ("stopped", "undisturbed"))
+    for table in (stopped, undisturbed):
+        refresh(table, 12)
+    before = stopped.read().collect()
+    for place in ("_read_pointers", "store", "switch"):
+        with monkeypatch.context() as stop:
+            stop.setattr(type(stopped.store), place, lambda *_, **__: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                refresh(stopped, 19)
+        assert stopped.read().collect() == before
+    for table in (stopped, undisturbed):
+        refresh(table, 19)
+    rows = stopped.read()
+    assert rows.count() == undisturbed.read().count() > len(before) and rows.exceptAll(undisturbed.read()).isEmpty()
+    assert set(stopped.store.dates()) == {dt.date(2025, 3, day) for day in range(3, 19)}
+
+
 def test_a_build_that_fails_a_check_is_not_published(spark, sf0001, tmp_path, monkeypatch):
     p, wh = EngagementPipeline(spark, sf0001), Warehouse(spark, str(tmp_path))
     report = spark.createDataFrame([("dim_users", "unique", "user_id", 1)], "model string, check_name string, column_name string, failures long")
@@ -98,3 +122,19 @@ def test_a_build_that_fails_a_check_is_not_published(spark, sf0001, tmp_path, mo
     with pytest.raises(gated.FailedChecks, match="dim_users"):
         gated.gated_engagement(p, wh)
     assert not (tmp_path / "onboarding").exists() and spark.table("quarantine.events").count() > 0
+
+
+def test_a_failing_model_keeps_its_former_version_and_skips_its_dependents(spark, odd):
+    log = {(r["build"], r["model"]): r for r in tested.tested_build_job(spark, odd).collect()}
+    report = report_jobs.quality_report_job(spark, odd).where("failures > 0").groupBy("model").count().collect()
+    failed = {r["model"]: r["count"] for r in report}
+    first, second = ({model: r for (n, model), r in log.items() if n == build} for build in (1, 2))
+    assert len(first) == len(second) == 9 and {r["status"] for r in first.values()} == {"pass"}
+    assert {m: r["published_rows"] for m, r in first.items()} == {m: r["published_rows"] for m, r in second.items()}
+    assert {m: second[m]["failed_checks"] for m in ("stage_events", "stage_users")} == {m: failed[m] for m in ("stage_events", "stage_users")}
+    assert [second[m]["status"] for m in ("date_spine", "daily_user_events", "early_engagement", "dim_users")] == ["pass", "skip", "skip", "skip"]
+
+
+def test_all_kinds_of_relations_share_a_session(spark, sf0001):
+    for job in (build.warehouse_build_job, tested.tested_build_job, build.sql_query_job, jobs.dim_users_job, build.warehouse_build_job):
+        assert job(spark, sf0001).count() > 0
