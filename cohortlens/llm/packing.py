@@ -11,7 +11,9 @@ logarithmic time. Pieces then look up their place by length and rank.
 from __future__ import annotations
 
 import os
+import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -25,11 +27,17 @@ from cohortlens.llm import tables, words
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = b"\0\0\0\0"
-# Chunks whose ids a task remembers (about 150 MB); the newest go first, as common ones come early.
-MEMO_CHUNKS = 800_000
+# Chunks whose ids a task remembers (about 300 MB); the newest go first, as common ones come early.
+MEMO_CHUNKS = 1_600_000
 # Stands between chunks that are tokenized in one call; a token of its own.
 MARK = "\x01"
 _PUNCTUATION = b".,;:!?#$%&*()-|\""
+# Words of Latin letters in UTF-8, but for the one letter that two follow in lower case.
+_LATIN = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|[\xc4\xc5][\x80-\xbf](?<!\xc4\xb0))+")
+# How byte-level tokenizers write a byte: as its own character if that is visible, else from 256 on.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_BYTE_LETTERS = "".join(chr(256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256))
+_SAMPLE_WORDS = ["Words", "stra\u00dfe", "\u00c9T\u00c9", "\u0141\u00f3d\u017a", "it"]
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, rank long"
 
@@ -47,8 +55,21 @@ class ChunkTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.memo: dict[bytes, bytes] = {}
+        self.memo: dict[int, bytes] = {}
+        self.tails = {b"": b""}
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        sample = [word.encode() for word in _SAMPLE_WORDS]
+        # Only for tokenizers that lower-case and take a word and the marks after it apart.
+        self.plain = [self.word(x) for x in sample] == self.encode(sample) and self.encode([b"it", b"),", b"it),"]) == [
+            *(pair := self.encode([b"it", b"),"])), b"".join(pair)
+        ]
+
+    def word(self, letters: bytes) -> bytes:
+        """Ids of a word of Latin letters from the model alone, which is faster."""
+        text = letters.decode().lower()
+        if not letters.isascii():
+            text = charmap_decode(text.encode(), "strict", _BYTE_LETTERS)[0]
+        return array("I", [t.id for t in self.model.tokenize(text)]).tobytes()
 
     def encode(self, chunks: list[bytes]) -> list[bytes]:
         """Ids of each chunk. Chunks share a call unless one holds the mark itself."""
@@ -61,34 +82,47 @@ class ChunkTokenizer:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in encoded]
 
-    def learn(self, chunks: set[bytes]) -> None:
-        """Tokenize new chunks; an ASCII word and the marks after it count apart."""
-        plain = {}
-        for chunk in chunks:
+    def learn(self, chunks: list[bytes]) -> list[bytes]:
+        """Ids of new chunks; a word of Latin letters and a few marks after it count apart."""
+        found, rest = [b""] * len(chunks), []
+        for k, chunk in enumerate(chunks):
             stem = chunk.rstrip(_PUNCTUATION)
-            plain[chunk] = (stem.lower(), chunk[len(stem) :]) if stem.isalpha() else (chunk, b"")
-        new = [*{part for parts in plain.values() for part in parts if part}.difference(self.memo)]
-        # The model alone is faster; for lower-case ASCII words the steps before it change nothing.
-        word = [x for x in new if x.isalpha() and x.islower()]
-        self.memo.update((x, array("I", [t.id for t in self.model.tokenize(x.decode())]).tobytes()) for x in word)
-        new = [x for x in new if x not in self.memo]
-        for at in range(0, len(new), 5000):
-            part = new[at : at + 5000]
-            self.memo.update(zip(part, self.encode(part), strict=True))
-        self.memo.update((chunk, self.memo[stem] + (self.memo[tail] if tail else b"")) for chunk, (stem, tail) in plain.items())
-
-    def ids(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text; what the texts hold anew is tokenized together."""
-        chunks = [text.split() for text in texts]
-        found = [[*map(self.memo.get, row)] for row in chunks]
-        missing = [[k for k, ids in enumerate(row) if ids is None] for row in found]
-        self.learn({row[k] for row, at in zip(chunks, missing, strict=True) for k in at})
-        for row, ids, at in zip(chunks, found, missing, strict=True):
-            for k in at:
-                ids[k] = self.memo[row[k]]
-        while len(self.memo) > MEMO_CHUNKS:
-            self.memo.popitem()
-        return [b"".join(ids) for ids in found]
+            tail = chunk[len(stem) :]
+            if self.plain and len(tail) < 4 and (stem.isalpha() or _LATIN.fullmatch(stem)):
+                if tail not in self.tails:
+                    self.tails[tail] = self.encode([tail])[0]
+                found[k] = self.word(stem) + self.tails[tail]
+            else:
+                rest.append(k)
+        for at in range(0, len(rest), 5000):
+            part = rest[at : at + 5000]
+            for k, ids in zip(part, self.encode([chunks[k] for k in part]), strict=True):
+                found[k] = ids
+        return found
+
+    def ids(self, data: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+        """Ids of each text of ``data``; chunks are known by their hash, and new ones tokenized once."""
+        texts: list[list[bytes]] = [[] for _ in bounds[1:]]
+        for at, to, part, rows in words.segments(data, bounds):
+            starts, ends = words.word_bounds(part, rows)
+            keys, first, which = np.unique(words.hash_spans(part, starts, ends), return_index=True, return_inverse=True)
+            keys = keys.tolist()
+            known = [*map(self.memo.get, keys)]
+            new = [k for k, ids in enumerate(known) if ids is None]
+            chunks = [part[a:b].tobytes() for a, b in zip(starts[first[new]], ends[first[new]], strict=True)]
+            for k, ids in zip(new, self.learn(chunks), strict=True):
+                known[k] = self.memo[keys[k]] = ids
+            while len(self.memo) > MEMO_CHUNKS:
+                self.memo.popitem()
+            sizes = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // 4
+            size = sizes[which]
+            ends = np.concatenate([[0], np.cumsum(size)])
+            source = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], size) + np.arange(ends[-1])
+            tokens = np.frombuffer(b"".join(known), dtype="<u4")[source]
+            cuts = ends[np.searchsorted(starts, rows)]
+            for k, a, b in zip(range(at, to), cuts[:-1], cuts[1:], strict=True):
+                texts[k].append(tokens[a:b].tobytes())
+        return [b"".join(parts) for parts in texts]
 
 
 _TOKENIZERS: dict[str, ChunkTokenizer] = {}
@@ -107,7 +141,7 @@ def cut_pieces(tokenizer: str, keep_ids: bool):
                 batch = whole.slice(first, 200)
                 data, bounds = words.text_bytes(batch["text"])
                 rows, ids = [], []
-                encoded = encoder.ids([data[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
+                encoded = encoder.ids(data, bounds)
                 for doc_id, tokens in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                     tokens += END_OF_TEXT
                     for piece, at in enumerate(range(0, len(tokens), size)):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +56,25 @@ def if_small(stored_rows: DataFrame, limit: int = 2_000_000) -> DataFrame:
     return F.broadcast(stored_rows) if stored_rows.count() <= limit else stored_rows
 
 
+_SCOPES: list[list[str]] = []
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for the tables of one run of an operator."""
     session.prepare(spark)
-    return session.run_dir(spark, name)
+    folder = session.run_dir(spark, name)
+    for made in _SCOPES[-1:]:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def freed_folders(spark: SparkSession) -> Iterator[None]:
+    """Delete the run folders made inside at the end, when what they led to is stored elsewhere."""
+    _SCOPES.append([])
+    try:
+        yield
+    finally:
+        for folder in _SCOPES.pop():
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
