@@ -51,5 +51,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = tables.run_folder(spark, "corpus")
     docs = tables.read(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        docs = tables.stored(stage(spark, docs, sf_dir), folder, f"stage-{number}")
+        with tables.freed_folders(spark):
+            docs = tables.stored(stage(spark, docs, sf_dir), folder, f"stage-{number}")
     return docs
