@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import gc
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,25 +57,44 @@ def if_small(stored_rows: DataFrame, limit: int = 2_000_000) -> DataFrame:
     return F.broadcast(stored_rows) if stored_rows.count() <= limit else stored_rows
 
 
-_SCOPES: list[list[str]] = []
+# Run folders that the pipeline stage at hand has made, or the last one left.
+_STAGE_FOLDERS: list[str] = []
+_IN_STAGE: list[bool] = []
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for the tables of one run of an operator."""
     session.prepare(spark)
     folder = session.run_dir(spark, name)
-    for made in _SCOPES[-1:]:
-        made.append(folder)
+    if _IN_STAGE:
+        _STAGE_FOLDERS.append(folder)
     return folder
 
 
-@contextmanager
-def freed_folders(spark: SparkSession) -> Iterator[None]:
-    """Delete the run folders made inside at the end, when what they led to is stored elsewhere."""
-    _SCOPES.append([])
-    try:
-        yield
-    finally:
-        for folder in _SCOPES.pop():
-            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+def free_last_stage(spark: SparkSession) -> None:
+    """Free the work tables and shuffle files of the pipeline stage whose result is stored by now."""
+    jvm = spark.sparkContext._jvm
+    while _STAGE_FOLDERS:
+        path = jvm.org.apache.hadoop.fs.Path(_STAGE_FOLDERS.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    # Spark deletes shuffle files when the driver drops the plans that refer to them.
+    gc.collect()
+    jvm.java.lang.System.gc()
+
+
+def pipeline_stage(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A stage (spark, docs, sf_dir) that frees the work of the one before when it starts.
+
+    Its own result must be stored before the next stage starts.
+    """
+
+    @wraps(work)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        free_last_stage(spark)
+        _IN_STAGE.append(True)
+        try:
+            return work(spark, docs, sf_dir)
+        finally:
+            _IN_STAGE.pop()
+
+    return run
