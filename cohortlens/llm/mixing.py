@@ -52,7 +52,7 @@ class Domains:
                 values = np.zeros(len(part))
                 values[: len(slots)] = weights[slots]
                 for back in (1, 2):
-                    values[np.maximum(rows[1:] - back, 0)[: len(values)]] = 0
+                    values[rows[rows >= back] - back] = 0
                 scores[at:to, k] += row_sums(values, rows)
         likely = learning.probability(scores / np.maximum(1, np.diff(bounds))[:, None] + self.intercepts) + 1e-9
         return n_words, likely / likely.sum(axis=1, keepdims=True)

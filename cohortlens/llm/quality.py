@@ -102,7 +102,7 @@ def measure(weights: np.ndarray, intercept: float):
                 if len(part) > 2:
                     grams[:-2] = of_gram[gram_slots(part)]
                     for back in (1, 2):
-                        grams[np.maximum(rows[1:] - back, 0)] = 0
+                        grams[rows[rows >= back] - back] = 0
                 characters[at:to] += row_sums(_WORD_CHARACTER[part], rows)
                 symbols[at:to] += row_sums(_IS_SYMBOL[part], rows)
                 n_words[at:to] += np.diff(cuts)

@@ -118,7 +118,7 @@ def confirmed_spans(text: str, _: list[Span]) -> list[Span]:
         for m in SIGNED.finditer(text):
             try:
                 header = json.loads(from_base64(m[1]))
-            except ValueError:
+            except (ValueError, RecursionError):
                 continue
             if isinstance(header, dict) and "alg" in header:
                 found.append(("signed_token", *m.span()))

@@ -35,6 +35,9 @@ def chunks(payload: bytes) -> Iterator[bytes]:
         end = min(len(payload), at + CHUNK_BYTES)
         line = payload.find(VERSION, at, end + len(VERSION) - 1)
         end = end if line < 0 else line + 1
+        # The line break after a record would complete such a line.
+        if payload.endswith(VERSION.rstrip(), at, end):
+            end -= len(VERSION.rstrip()) - 1
         yield payload[at:end]
         at = end
         if at >= len(payload):

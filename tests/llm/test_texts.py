@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 from base64 import b64encode, urlsafe_b64encode
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortlens.llm import chat, mixing, personal_data, quality, secret_scan, toxicity, warc
@@ -133,3 +135,26 @@ def test_archives_read_back_whole(spark, tmp_path):
         data = (html or "").encode()
         return page, len(data), hashlib.sha1(data).hexdigest(), kind, refers
     assert found == {row(1, small, "revisit", 3), row(2, None), row(3, small), row(4, long), row(None, "short")}
+
+
+def test_a_deeply_nested_token_header_is_no_secret():
+    header = urlsafe_b64encode(b'{"a":' * 50_000).decode().rstrip("=")
+    assert secret_scan.confirmed_spans(f"{header}.{header[:40]}.{'k' * 43}", []) == []
+
+
+def test_a_text_scores_the_same_after_an_empty_one():
+    weights = np.random.default_rng(1).normal(size=len(quality.features(b"a b")))
+
+    def scores(*texts):
+        found = next(quality.measure(weights, 0.1)(iter([pa.record_batch({"text": [*texts]})])))
+        return found.column(found.num_columns - 1).to_pylist()
+
+    assert scores("", "some words", "x", "", "more of them")[1:] == pytest.approx(scores("some words", "x", "", "more of them"))
+
+
+def test_pages_that_end_like_a_record_read_back(spark, tmp_path):
+    html = ["WARC/1.1", "WARC/1.1\r", "x WARC/1.1\r\n\r\n", "y" * (warc.CHUNK_BYTES - 8) + "WARC/1.1" * 2]
+    pages = spark.createDataFrame([(n, "http://a.example/", text) for n, text in enumerate(html)], "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "archives"))
+    found = {r["page_id"]: r["payload_digest"] for r in warc.read_archives(spark, str(tmp_path / "archives")).collect()}
+    assert found == {n: hashlib.sha1(text.encode()).hexdigest() for n, text in enumerate(html)}
