@@ -12,20 +12,23 @@ lists, coefficients) reach the driver.
   0 for a constant column. The platform is one-hot encoded, one column per
   training value in ascending order, none dropped.
 * **Model.** Logistic regression minimizing the summed log loss plus half the
-  squared L2 norm of the weights, intercept unpenalized. MLlib minimizes the
-  mean loss plus ``regParam / 2`` times the norm, so ``regParam = 1 / n``.
+  squared L2 norm of the weights, intercept unpenalized, by Newton steps: a few
+  passes over the rows, each of which sums first and second derivatives. The
+  second derivatives also give every odds ratio its confidence interval.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +36,10 @@ from pyspark.sql.window import Window
 
 LABEL = "is_retained_4_weeks"
 CATEGORICAL = "creation_app_platform"
+# Most features for which the square matrix of second derivatives is summed up.
+NEWTON_TERMS = 1000
+# Standard errors on either side of a coefficient that make a 95 % interval.
+INTERVAL = 1.96
 SPLIT_BUCKET_HEX = 4  # hash prefix length: 16**4 buckets per class
 
 
@@ -189,60 +196,107 @@ def fit_preprocessing(train: DataFrame, numeric: Sequence[str], categorical: str
 @dataclass
 class RetentionModel:
     prep: Preprocessing
-    model: LogisticRegressionModel
+    intercept: float
+    weights: np.ndarray
     train_rows: int
+    # Of every weight; None where the model is too wide for second derivatives.
+    standard_errors: np.ndarray | None = None
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """``term, coefficient, odds_ratio`` with the intercept first (no ratio)."""
-        rows = [("intercept", float(self.model.intercept), None)]
-        rows += [
-            (t, float(w), math.exp(float(w))) for t, w in zip(self.prep.terms, self.model.coefficients.toArray())
-        ]
+        rows = [("intercept", self.intercept, None)]
+        rows += [(t, float(w), math.exp(w)) for t, w in zip(self.prep.terms, self.weights, strict=True)]
         return spark.createDataFrame(rows, "term string, coefficient double, odds_ratio double")
 
     def score(self, df: DataFrame) -> DataFrame:
         """``user_id, label, probability, predicted`` (probability above 0.5)."""
-        feats = self.prep.transform(df).withColumn("features", array_to_vector("features"))
-        scored = self.model.transform(feats)
-        p = vector_to_array("probability")[1]
-        return scored.select("user_id", "label", p.alias("probability"), (p > 0.5).alias("predicted"))
+        products = F.zip_with("features", F.lit(self.weights.tolist()).cast("array<double>"), lambda x, w: x * w)
+        z = F.aggregate(products, F.lit(self.intercept), lambda total, x: total + x)
+        p = 1 / (1 + F.exp(-z))
+        return self.prep.transform(df).select("user_id", "label", p.alias("probability"), (p > 0.5).alias("predicted"))
+
 
+def loss_derivatives(data: DataFrame, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Summed log loss at ``beta`` (intercept first), its gradient and its second derivatives.
 
-def fit_logistic(train: DataFrame, prep: Preprocessing, C: float = 1.0, max_iter: int = 1000, tol: float = 1e-10) -> RetentionModel:
+    One pass over ``data`` (label, features). Each task adds up its rows as
+    matrix products, so what is shuffled and collected depends on the number of
+    features and tasks alone.
+    """
+    n = len(beta)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 + n + n * n)
+        for batch in batches:
+            y = batch["label"].to_numpy()
+            x = np.column_stack([np.ones(len(y)), batch["features"].flatten().to_numpy().reshape(len(y), n - 1)])
+            z = x @ beta
+            p = 1 / (1 + np.exp(-np.clip(z, -700, 700)))
+            total[0] += np.logaddexp(0, z).sum() - y @ z
+            total[1 : n + 1] += x.T @ (p - y)
+            total[n + 1 :] += ((x.T * (p * (1 - p))) @ x).ravel()
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], names=["k", "part"])
+
+    sums = np.zeros(1 + n + n * n)
+    for row in data.mapInArrow(add_up, "k int, part double").groupBy("k").agg(F.sum("part").alias("total")).collect():
+        sums[row["k"]] = row["total"]
+    return float(sums[0]), sums[1 : n + 1], sums[n + 1 :].reshape(n, n)
+
+
+def newton_fit(data: DataFrame, n_weights: int, C: float, max_passes: int, tol: float) -> tuple[np.ndarray, np.ndarray]:
+    """Optimum (intercept first) and the second derivatives there, by Newton steps.
+
+    A step that raises the loss is halved until it lowers it.
+    """
+    penalty = np.full(n_weights + 1, 1 / C)
+    penalty[0] = 0.0
+    beta, step, best = np.zeros(n_weights + 1), np.zeros(n_weights + 1), math.inf
+    for _ in range(max_passes):
+        loss, gradient, second = loss_derivatives(data, beta + step)
+        loss += float(penalty @ (beta + step) ** 2) / 2
+        if loss > best + 1e-9 * abs(best):
+            step = step / 2
+            continue
+        beta, best = beta + step, loss
+        second = second + np.diag(penalty)
+        step = -np.linalg.solve(second, gradient + penalty * beta)
+        if np.abs(step).max() <= tol:
+            return beta + step, second
+    raise RuntimeError(f"the fit did not converge in {max_passes} passes")
+
+
+def fit_logistic(train: DataFrame, prep: Preprocessing, C: float = 1.0, max_passes: int = 50, tol: float = 1e-8) -> RetentionModel:
     """Fit the L2-regularized logistic regression on the preprocessed training rows.
 
-    The optimizer passes over the rows once per iteration, so the prepared
-    label and feature vectors are persisted (spilling to disk when memory is
-    short) instead of re-running the join and transform each time. A lost
-    executor's blocks are recomputed from the stored input.
+    Every step passes over the rows once, so the prepared label and features
+    are persisted (spilling to disk when memory is short) instead of re-running
+    the join and transform each time. A lost executor's blocks are recomputed
+    from the stored input. With labels of one kind only, all weights are 0 and
+    every score is that label.
     """
-    data = (
-        prep.transform(train)
-        .withColumn("features", array_to_vector("features"))
-        .select("label", "features")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    n = data.count()
-    if n == 0:
-        data.unpersist()
-        raise ValueError("no training rows")
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        regParam=1.0 / (C * n),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-    )
+    data = prep.transform(train, keep=()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = lr.fit(data)
+        n, retained = data.agg(F.count(F.lit(1)), F.sum("label")).first()
+        width = len(prep.terms)
+        if n == 0:
+            raise ValueError("no training rows")
+        if retained in (0, n):
+            return RetentionModel(prep, math.inf if retained else -math.inf, np.zeros(width), n, np.full(width, math.sqrt(C)))
+        if width > NEWTON_TERMS:
+            return wide_fit(data, prep, n, C)
+        beta, second = newton_fit(data, width, C, max_passes, tol)
     finally:
         data.unpersist()
+    return RetentionModel(prep, float(beta[0]), beta[1:], n, np.sqrt(np.diag(np.linalg.inv(second)))[1:])
+
+
+def wide_fit(data: DataFrame, prep: Preprocessing, n: int, C: float, max_iter: int = 1000) -> RetentionModel:
+    """The same optimum from gradients alone, for models whose second derivatives would not fit."""
+    lr = LogisticRegression(regParam=1.0 / (C * n), standardization=False, maxIter=max_iter, tol=1e-10)
+    model = lr.fit(data.select("label", array_to_vector("features").alias("features")))
     if model.summary.totalIterations >= max_iter:
         raise RuntimeError(f"the fit did not converge in {max_iter} iterations")
-    return RetentionModel(prep, model, n)
+    return RetentionModel(prep, float(model.intercept), model.coefficients.toArray(), n)
 
 
 def accuracy(scored: DataFrame) -> float | None:
@@ -261,6 +315,20 @@ def odds_ratios(model: RetentionModel, spark: SparkSession) -> DataFrame:
     )
 
 
+def odds_ratio_intervals(model: RetentionModel, spark: SparkSession) -> DataFrame:
+    """Odds ratio of every input with its standard error and 95 % confidence interval.
+
+    An interval that holds 1 may be a chance finding.
+    """
+    if model.standard_errors is None:
+        raise ValueError(f"intervals need a model of at most {NEWTON_TERMS} inputs")
+    rows = [
+        (term, math.exp(w), float(e), math.exp(w - INTERVAL * e), math.exp(w + INTERVAL * e))
+        for term, w, e in zip(model.prep.terms, model.weights, model.standard_errors, strict=True)
+    ]
+    return spark.createDataFrame(rows, "feature string, odds_ratio double, standard_error double, low double, high double")
+
+
 def impact_filter(odds: DataFrame, threshold: float = 1.2) -> DataFrame:
     """Keep ratios at or above ``threshold`` or at or below its inverse, highest first."""
     if threshold <= 0:

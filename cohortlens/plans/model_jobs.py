@@ -112,6 +112,11 @@ def logistic_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.all_model.coefficients(spark)
 
 
+def odds_ratio_intervals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95 % confidence interval of every odds ratio of the model fitted on all engaged users."""
+    return retention.odds_ratio_intervals(ModelRun(spark, data_dir).all_model, spark)
+
+
 def retention_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention probability and prediction for every engaged user."""
     run = ModelRun(spark, data_dir)

@@ -14,6 +14,7 @@ import pandas as pd
 import pytest
 
 from cohortlens.functions.catalog import all_feature_columns
+from cohortlens.operators import retention
 from cohortlens.operators.retention import CATEGORICAL, LABEL, split_quotas
 from cohortlens.plans import jobs, model_jobs
 from cohortlens.plans.jobs import EVENT_NAMES
@@ -52,6 +53,13 @@ def _prep(fit: pd.DataFrame, rows: pd.DataFrame):
     return np.column_stack(cols), names, stats
 
 
+def _hessian(X: np.ndarray, beta: np.ndarray) -> np.ndarray:
+    """Second derivatives of the penalized loss at ``beta``."""
+    A = np.column_stack([np.ones(len(X)), X])
+    p = 1.0 / (1.0 + np.exp(-A @ beta))
+    return (A * (p * (1 - p))[:, None]).T @ A + np.diag([0.0] + [1.0] * X.shape[1])
+
+
 def _newton(X: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Minimize sum of log losses + 0.5 |w|^2 with an unpenalized intercept."""
     A = np.column_stack([np.ones(len(X)), X])
@@ -127,9 +135,44 @@ def test_logistic_fit_matches_newton_solve(spark, sf0001, engagement):
     beta = _newton(X, y)
     got = model_jobs.logistic_fit_job(spark, sf0001).toPandas()
     assert list(got["term"]) == ["intercept"] + names
-    np.testing.assert_allclose(got["coefficient"].to_numpy(), beta, rtol=1e-4, atol=1e-5)
+    np.testing.assert_allclose(got["coefficient"].to_numpy(), beta, rtol=1e-6, atol=1e-8)
     assert got["odds_ratio"].iloc[0] is None or math.isnan(got["odds_ratio"].iloc[0])
-    np.testing.assert_allclose(got["odds_ratio"].iloc[1:].to_numpy(dtype=float), np.exp(beta[1:]), rtol=1e-4)
+    np.testing.assert_allclose(got["odds_ratio"].iloc[1:].to_numpy(dtype=float), np.exp(beta[1:]), rtol=1e-6)
+
+
+def test_intervals_match_the_inverse_second_derivatives(spark, sf0001, engagement):
+    X, names, _ = _prep(engagement, engagement)
+    beta = _newton(X, engagement[LABEL].astype("float64").to_numpy())
+    errors = np.sqrt(np.diag(np.linalg.inv(_hessian(X, beta))))[1:]
+    got = model_jobs.odds_ratio_intervals_job(spark, sf0001).toPandas()
+    assert list(got["feature"]) == names
+    np.testing.assert_allclose(got["standard_error"], errors, rtol=1e-6)
+    np.testing.assert_allclose(got["low"], np.exp(beta[1:] - 1.96 * errors), rtol=1e-6)
+    np.testing.assert_allclose(got["high"], np.exp(beta[1:] + 1.96 * errors), rtol=1e-6)
+
+
+def _model_rows(spark, rows):
+    """Made-up users: label, one number, a platform."""
+    return spark.createDataFrame([(str(k), *row) for k, row in enumerate(rows)], f"user_id string, {LABEL} boolean, n double, {CATEGORICAL} string")
+
+
+def test_wide_models_reach_the_same_optimum(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    data = _model_rows(spark, [(bool(rng.random() < (0.8 if k % 3 else 0.2)), float(k % 7), "abc"[k % 3]) for k in range(300)])
+    prep = retention.fit_preprocessing(data, ["n"])
+    narrow = retention.fit_logistic(data, prep)
+    monkeypatch.setattr(retention, "NEWTON_TERMS", 1)
+    wide = retention.fit_logistic(data, prep)
+    np.testing.assert_allclose(wide.weights, narrow.weights, atol=1e-4)
+    with pytest.raises(ValueError, match="at most"):
+        retention.odds_ratio_intervals(wide, spark)
+
+
+def test_labels_of_one_kind_decide_every_score(spark):
+    for label in (True, False):
+        data = _model_rows(spark, [(label, 1.0, "a"), (label, 2.0, None)])
+        model = retention.fit_logistic(data, retention.fit_preprocessing(data, ["n"]))
+        assert [r["predicted"] for r in model.score(data).collect()] == [label, label]
 
 
 def test_accuracy_matches_held_out_brute_force(spark, sf0001, engagement, split):
