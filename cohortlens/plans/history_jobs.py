@@ -22,7 +22,7 @@ def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_history_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 history of each user's raw label over all extracts, one run per extract."""
-    store = VersionedTable(spark, run_dir(spark, "label_history"))
+    store = history.LabelHistory(spark, run_dir(spark, "label_history"))
     return history.snapshot_all(store, _extracts(spark, data_dir))
 
 

@@ -163,6 +163,29 @@ class Pointers:
             raise RuntimeError(f"version {info['version']} of {self.root} was written by another job")
         return info
 
+    def register(self, namespace: str | None, name: str, schema: StructType, keys: dict[str, str], parts: list[tuple[tuple, str]], root: str) -> str:
+        """Register folders of the current version as a partitioned catalog table; returns its name.
+
+        ``keys`` are the partition columns with their types, ``parts`` their values
+        and the folder of each partition. The entry of the version before stays
+        for its readers, older ones are dropped; their files stay.
+        """
+        version = self.current()["version"]
+        qualified = claim(self.spark, namespace, f"{name}_v{version}", root, "TABLE")
+        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        columns = columns_sql(StructType([f for f in schema.fields if f.name not in keys]))
+        by = ", ".join(f"`{key}` {kind}" for key, kind in keys.items())
+        self.spark.sql(f"CREATE TABLE {qualified} ({columns}, {by}) USING parquet PARTITIONED BY ({', '.join(f'`{k}`' for k in keys)}) LOCATION '{self.root}/catalog' {MARK}")
+        added = [
+            f"PARTITION ({', '.join(f"`{key}` = '{value}'" for key, value in zip(keys, values, strict=True))}) LOCATION '{path}'"
+            for values, path in parts
+        ]
+        for at in range(0, len(added), 500):
+            self.spark.sql(f"ALTER TABLE {qualified} ADD {' '.join(added[at : at + 500])}")
+        if version > 2:
+            self.spark.sql(f"DROP TABLE IF EXISTS {claim(self.spark, namespace, f'{name}_v{version - 2}', root, 'TABLE')}")
+        return qualified
+
 
 class VersionedTable(Pointers):
     """A table that every write replaces as a whole."""
@@ -242,14 +265,6 @@ class DatedTable(Pointers):
         change from one version to the next at once. Entries of versions before
         the last one are dropped; their files stay.
         """
-        version = self.current()["version"]
-        qualified = claim(self.spark, namespace, f"{name}_v{version}", root, "TABLE")
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} ({columns_sql(schema)}) USING parquet PARTITIONED BY (`{self.date_col}`) LOCATION '{self.root}/catalog' {MARK}")
-        parts = [f"PARTITION (`{self.date_col}` = '{day}') LOCATION '{path}'" for day, path in self.dates().items()]
-        for at in range(0, len(parts), 500):
-            self.spark.sql(f"ALTER TABLE {qualified} ADD {' '.join(parts[at : at + 500])}")
-        view = publish_sql_view(self.spark, namespace, name, f"SELECT {', '.join(f'`{c}`' for c in schema.names)} FROM {qualified}", root)
-        if version > 2:
-            self.spark.sql(f"DROP TABLE IF EXISTS {claim(self.spark, namespace, f'{name}_v{version - 2}', root, 'TABLE')}")
-        return view
+        parts = [((day,), path) for day, path in self.dates().items()]
+        qualified = self.register(namespace, name, schema, {self.date_col: "date"}, parts, root)
+        return publish_sql_view(self.spark, namespace, name, f"SELECT {', '.join(f'`{c}`' for c in schema.names)} FROM {qualified}", root)

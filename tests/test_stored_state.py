@@ -35,7 +35,7 @@ def test_a_write_after_a_stopped_one_goes_on(spark, tmp_path, monkeypatch):
 def test_an_older_extract_is_refused(spark, tmp_path):
     rows = [(dt.datetime(2025, 3, day), "u", 1) for day in (10, 17)]
     extracts = spark.createDataFrame(rows, "extracted_at timestamp, user_id string, user_retained_4_weeks int")
-    store = VersionedTable(spark, str(tmp_path))
+    store = history.LabelHistory(spark, str(tmp_path))
     history.snapshot_all(store, extracts)
     assert history.snapshot_all(store, extracts).count() == 1
     older = spark.createDataFrame([(dt.datetime(2025, 3, 12), "u", 0)], extracts.schema)
@@ -43,6 +43,36 @@ def test_an_older_extract_is_refused(spark, tmp_path):
         history.snapshot_all(store, extracts.union(older))
 
 
+def test_the_label_history_writes_only_changes(spark, tmp_path):
+    """Made-up labels of 50 users and one NULL id; each week a few change, some to NULL, some users are absent."""
+    schema = "user_id string, user_retained_4_weeks int"
+    store = history.LabelHistory(spark, str(tmp_path / "history"))
+    labels, opened, rows = {}, {}, set()
+    for week in range(14):
+        at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(weeks=week)
+        seen = {None if k == 50 else f"u{k}": [0, 1, None][(k + week * (k % 5 == 0)) % 3] for k in range(51) if (k + week) % 7}
+        changed = [k for k, label in seen.items() if k not in labels or labels[k] != label]
+        for k in changed:
+            if k in labels:
+                rows.add((k, labels[k], opened[k], at))
+            labels[k], opened[k] = seen[k], at
+        before = store.current()
+        info = history.apply_snapshot(store, spark.createDataFrame([*seen.items()], schema), at)
+        if before and before["open"] == info["open"][:-1]:
+            assert spark.read.parquet(info["open"][-1]).count() == len(changed)
+        assert before is None or info["closed"][: len(before["closed"])] == before["closed"]
+        expected = rows | {(k, labels[k], opened[k], None) for k in labels}
+        found = [(r["user_id"], r["user_retained_4_weeks"], *(t and t.astimezone(dt.timezone.utc) for t in (r["valid_from"], r["valid_to"]))) for r in store.read().collect()]
+        assert len(found) == len(expected) and set(found) == expected
+    assert info["closed"], "the open rows were written anew at least once"
+    shown = store.publish("label_log_test", "labels", str(tmp_path / "catalog"))
+    assert sorted(map(str, shown.collect())) == sorted(map(str, store.read().collect()))
+    # The same time with other labels closes rows at once and opens others.
+    for label in (0, 1, 0):
+        history.apply_snapshot(store, spark.createDataFrame([("u1", label)], schema), at)
+    assert [r["user_retained_4_weeks"] for r in store.read().where("user_id = 'u1' and valid_to is null").collect()] == [0]
+
+
 def test_bad_csv_values_are_refused_in_any_column(spark, tmp_path):
     schema = StructType([StructField("name", StringType()), StructField("n", LongType())])
     (tmp_path / "rows.csv").write_text("name,n\na,1\nb,abc\n")
