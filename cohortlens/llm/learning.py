@@ -21,11 +21,12 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: Column, rows
     return texts, found["label"].to_numpy()
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 300, balanced: bool = True) -> tuple[np.ndarray, float]:
     """Weights and intercept of a logistic regression by accelerated gradient descent.
 
     Columns are standardised for the fit; the weights returned apply to ``x`` as
-    given. Classes count equally. With one class only, every score is that class.
+    given. Both classes count equally, or with ``balanced`` off every row, so that
+    probabilities follow the share of each class. With one class only, every score is that class.
     """
     if y.min(initial=1) == y.max(initial=0):
         return np.zeros(x.shape[1]), 4.0 if y.max(initial=0) else -4.0
@@ -33,7 +34,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int
     scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 1e-9)
     mean = x.mean(axis=0)
     z = ((x - mean) * scale).astype(np.float32)
-    share = y.mean()
+    share = y.mean() if balanced else 0.5
     weight = np.where(y == 1, 0.5 / share, 0.5 / (1 - share)).astype(np.float32) / len(y)
     probe = np.ones(z.shape[1], np.float32)
     for _ in range(20):

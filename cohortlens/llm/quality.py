@@ -75,12 +75,15 @@ def features(text: bytes) -> np.ndarray:
 
 def fit(texts: list[bytes], good: np.ndarray) -> tuple[np.ndarray, float]:
     """Calibrated weights of both slot tables and an intercept."""
-    if not len(texts):
+    if min(good.sum(), len(good) - good.sum()) < 4:
         return np.zeros(WORD_SLOTS + GRAM_SLOTS), 4.0
     x = np.stack([features(text) for text in texts])
-    apart = np.random.default_rng(1).permutation(len(x)) % 4 == 0
+    # Every fourth text of each class calibrates.
+    mixed = np.random.default_rng(1).permutation(len(x))
+    apart = np.zeros(len(x), dtype=bool)
+    apart[mixed[np.argsort(good[mixed], kind="stable")][::4]] = True
     w, b = learning.fit_logistic(x[~apart], good[~apart], penalty=0.01)
-    slope, shift = learning.fit_logistic((x[apart] @ w + b)[:, None], good[apart], penalty=0.01)
+    slope, shift = learning.fit_logistic((x[apart] @ w + b)[:, None], good[apart], penalty=1e-4, steps=2000, balanced=False)
     return w * slope[0], b * slope[0] + shift
 
 
@@ -134,7 +137,8 @@ def quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     base_failed (fewer than 20 words, or over 30 % of them in repeated
     eight-word windows) and kept (not failed, and a probability of 0.5 or more).
     Null and empty texts have no words and fail. Repeated rows are scored each;
-    other columns are ignored. Without labels only the measures decide.
+    other columns are ignored. With fewer than four labelled texts of either kind
+    only the measures decide.
     """
     texts, good = learning.labelled_sample(documents, labels, F.col("quality"), TRAINING_ROWS)
     scored = tables.numbered(documents, "doc_id", "text").mapInArrow(measure(*fit(texts, good)), f"row long, doc_id long, {MEASURES}")
