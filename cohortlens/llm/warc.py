@@ -10,8 +10,10 @@ records revisit them.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections.abc import Iterator
+from functools import partial
 from hashlib import sha1
 
 import pyarrow as pa
@@ -25,6 +27,9 @@ CHUNK_BYTES = 1 << 20
 # Payloads from this size on are stored once.
 REVISIT_BYTES = 1000
 
+# What the format calls a revisit of a record with the same payload.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 RECORDS = "record long, chunk int, chunks int, page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, data binary"
 
 
@@ -49,7 +54,7 @@ def record_text(fields: dict[str, object], data: bytes) -> bytes:
     return VERSION + head.encode() + f"Content-Length: {len(data)}\r\n\r\n".encode() + data
 
 
-def write_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def write_records(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out, held = [], 0
 
     def records() -> pa.RecordBatch:
@@ -64,11 +69,14 @@ def write_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 fields = {
                     "WARC-Type": row["record_type"] if n == 0 else "continuation",
                     "WARC-Record-ID": f"<urn:record:{row['record']}:{n}>",
+                    "WARC-Date": date,
                     "WARC-Target-URI": re.sub(r"\s", "%20", row["url"] or "") or None,
                     "WARC-Page-ID": row["page_id"],
                     "WARC-Payload-Digest": f"sha1:{row['payload_digest']}",
                     "WARC-Payload-Length": row["payload_bytes"],
-                    "WARC-Refers-To": row["refers_to"],
+                    "WARC-Profile": SAME_PAYLOAD if revisit else None,
+                    "WARC-Refers-To": f"<urn:record:{row['refers_to_record']}:0>" if revisit else None,
+                    "WARC-Refers-To-Page-ID": row["refers_to"],
                     "WARC-Segment-Number": n + 1,
                     "WARC-Segment-Origin-ID": f"<urn:record:{row['record']}:0>" if n else None,
                     "WARC-Segment-Total": total,
@@ -97,7 +105,7 @@ def parse_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             record = int(fields["WARC-Record-ID"].split(":")[2])
             number = lambda name: int(fields[name]) if name in fields else None
             digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-            rows.append((record, number("WARC-Segment-Number") - 1, number("WARC-Segment-Total"), number("WARC-Page-ID"), fields["WARC-Type"], number("WARC-Refers-To"), number("WARC-Payload-Length"), digest, data))
+            rows.append((record, number("WARC-Segment-Number") - 1, number("WARC-Segment-Total"), number("WARC-Page-ID"), fields["WARC-Type"], number("WARC-Refers-To-Page-ID"), number("WARC-Payload-Length"), digest, data))
         if rows:
             kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
             names = [x.split()[0] for x in RECORDS.split(", ")]
@@ -140,12 +148,13 @@ def write_archives(pages: DataFrame, path: str) -> None:
     size, digest = F.octet_length(F.coalesce("html", F.lit(""))), F.sha1(F.coalesce("html", F.lit("")).cast("binary"))
     pages = tables.numbered(pages, "page_id", "url", "html").withColumnRenamed("row", "record")
     pages = pages.withColumn("payload_bytes", size.cast("long")).withColumn("payload_digest", digest)
-    copies = pages.filter(F.col("payload_bytes") >= REVISIT_BYTES).groupBy("payload_digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("n"))
-    marked = pages.join(copies.filter("n > 1").select("payload_digest", "stored"), "payload_digest", "left")
+    copies = pages.filter(F.col("payload_bytes") >= REVISIT_BYTES).groupBy("payload_digest").agg(F.max(F.struct("page_id", "record")).alias("_to"), F.count("*").alias("n"))
+    marked = pages.join(copies.filter("n > 1").select("payload_digest", F.col("_to.page_id").alias("stored"), F.col("_to.record").alias("refers_to_record")), "payload_digest", "left")
     revisit = F.coalesce(F.col("stored") != F.coalesce("page_id", F.col("stored") - 1), F.lit(False))
     marked = marked.withColumn("record_type", F.when(revisit, "revisit").otherwise("response")).withColumn("refers_to", F.when(revisit, F.col("stored")))
     marked = marked.withColumn("html", F.when(~revisit, F.col("html")))
-    records = marked.mapInArrow(write_records, "value binary")
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    records = marked.mapInArrow(partial(write_records, date), "value binary")
     records.select(F.col("value").cast("string")).write.options(lineSep="\r\n\r\n", compression="gzip").text(path)
 
 
