@@ -10,6 +10,7 @@ text is reported at its place in the source.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,11 +45,11 @@ AT = rf"(?:\s*[\[({{<]\s*(?:{AT_WORD}|@)\s*[\])}}>]\s*|\s+(?:{AT_WORD})\s+)"
 PLAIN_AT = r"\s+at\s+(?![A-Za-z0-9-]+\s+(?:point|punto)\s)"
 BRACKET_AT = rf"\s*[\[({{<]\s*(?:{AT_WORD}|@)\s*[\])}}>]\s*"
 OTHER_AT = rf"\s+(?:{AT_WORD[3:]})\s+"
-NAME = r"[A-Za-z0-9-]+"
-DISGUISED = re.compile(
-    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]+(?:(?:\.|{DOT})[A-Za-z0-9_%+-]+)*?"
-    rf"(?:{PLAIN_AT}{NAME}(?:{DOT}{NAME})+|(?:{BRACKET_AT}|{OTHER_AT}){NAME}(?:(?:\.|{DOT}){NAME})+|@{NAME}(?:{DOT}{NAME})+)",
-    re.I,
+NAME = r"[A-Za-z0-9-]++"
+# Names joined by dots, as far as they go, and what makes an address of them.
+DOTTED_NAME = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]++(?:(?:\.|{DOT})[A-Za-z0-9_%+-]++)*+", re.I)
+AT_DOMAIN = re.compile(
+    rf"{PLAIN_AT}{NAME}(?:{DOT}{NAME})++|(?:{BRACKET_AT}|{OTHER_AT}){NAME}(?:(?:\.|{DOT}){NAME})++|@{NAME}(?:{DOT}{NAME})++", re.I
 )
 SIGN = re.compile(rf"({AT})|({DOT})", re.I)
 # Numbers in a row, as numerals or spelled, with plain or disguised signs between them.
@@ -143,13 +144,23 @@ def plain_numbers(work: Rewritten, run: re.Match) -> None:
             work.replace(*part.span(), text)
 
 
+def disguised_addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of disguised e-mail addresses; no name is read twice, however long the text."""
+    at = 0
+    while name := DOTTED_NAME.search(text, at):
+        at = name.end()
+        if domain := AT_DOMAIN.match(text, at):
+            at = domain.end()
+            yield name.start(), at
+
+
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that only rewriting shows; those that touch a plain one are left out."""
     source = "".join(LOOKALIKES.get(c, c) for c in text) if not text.isascii() and LOOKALIKE.search(text) else text
     work = Rewritten(source)
     if HINT.search(source):
-        for m in DISGUISED.finditer(source):
-            for sign in SIGN.finditer(source, *m.span()):
+        for start, end in disguised_addresses(source):
+            for sign in SIGN.finditer(source, start, end):
                 work.replace(*sign.span(), "@" if sign[1] else ".")
     for run in NUMBERS.finditer(source):
         plain_numbers(work, run)
@@ -157,8 +168,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         return []
     new, starts, ends = work.finish()
     found = [(kind, starts[a], ends[b - 1]) for kind, a, b in base_spans(new)]
-    taken = sorted((a, b) for _, a, b in plain)
-    return [x for x in found if not any(a < x[2] and x[1] < b for a, b in taken)]
+    return spans.apart_from(found, plain)
 
 
 def personal_data(documents: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Plain patterns find the obvious secrets. Long base64 and hex strings are decoded
 and reported only if their structure confirms them: a signed token whose header
-names its algorithm, a key in nested length-prefixed fields (DER or SSH), or
+names its algorithm, a private key in nested length-prefixed fields (DER or SSH), or
 text that itself assigns a secret or holds an access key.
 """
 
@@ -31,6 +31,9 @@ KEY_PART = re.compile(r"[A-Za-z0-9-]++:\x20[^\r\n\\]*+|\\+(?:u003[dD]|[nrt])|([A
 # Base64 outside key files may break over lines as well.
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}(?:\r?\n[A-Za-z0-9+/_-]{16,})*={0,2}")
 LONG_HEX = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{2}){24,}(?![0-9A-Za-z])")
+# Field tags of DER, the bit that marks fields of fields, and the first bytes of an SSH private key.
+INTEGER, OCTETS, SEQUENCE, CONSTRUCTED = 0x02, 0x04, 0x30, 0x20
+SSH_MARK = b"openssh-key-v1\0"
 SCHEMA = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
 
@@ -50,46 +53,60 @@ def from_base64(text: str) -> bytes:
         return b""
 
 
-def der_fields(data: bytes, depth: int = 0) -> int:
-    """Number of nested DER fields that fill ``data`` exactly, or 0."""
-    at, n = 0, 0
+def der_fields(data: bytes) -> list[tuple[int, bytes]] | None:
+    """Tag and content of the DER fields that fill ``data`` exactly; None if they do not."""
+    at, fields = 0, []
     while at < len(data):
-        if at + 2 > len(data) or depth > 8:
-            return 0
+        if at + 2 > len(data):
+            return None
         tag, size, at = data[at], data[at + 1], at + 2
         if size & 0x80:
             width = size & 0x7F
             if not 1 <= width <= 4 or at + width > len(data):
-                return 0
+                return None
             size, at = int.from_bytes(data[at : at + width], "big"), at + width
         if at + size > len(data) or tag & 0x1F == 0x1F:
-            return 0
-        if tag & 0x20:
-            inner = der_fields(data[at : at + size], depth + 1)
-            if size and not inner:
-                return 0
-            n += inner
-        n, at = n + 1, at + size
-    return n
-
-
-def ssh_fields(data: bytes) -> bool:
-    """Whether ``data`` is an SSH key: a marked private file or length-prefixed fields."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
-    at, fields = 0, []
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at : at + 4], "big")
-        fields.append(data[at + 4 : at + 4 + size])
-        at += 4 + size
-    return at == len(data) and len(fields) > 1 and re.match(rb"(ssh|ecdsa)-[a-z0-9-]+$", fields[0]) is not None
+            return None
+        fields.append((tag, data[at : at + size]))
+        at += size
+    return fields
+
+
+def well_nested(fields: list[tuple[int, bytes]] | None, depth: int = 0) -> bool:
+    """Whether all fields within fields have right lengths, too."""
+    return fields is not None and depth <= 8 and all(not tag & CONSTRUCTED or well_nested(der_fields(body), depth + 1) for tag, body in fields)
+
+
+def private_key(data: bytes) -> bool:
+    """Whether ``data`` is a private key in DER, plain or encrypted.
+
+    A plain one is a sequence that begins with a small version number, an
+    encrypted one an algorithm and a string of bytes. Public keys and
+    certificates begin otherwise.
+    """
+    outer = der_fields(data)
+    if not outer or len(outer) > 1 or outer[0][0] != SEQUENCE or not well_nested(outer):
+        return False
+    fields = der_fields(outer[0][1]) or []
+    versioned = len(fields) > 1 and fields[0][0] == INTEGER and len(fields[0][1]) == 1
+    return versioned or [tag for tag, _ in fields] == [SEQUENCE, OCTETS]
+
+
+def ssh_private_key(data: bytes) -> bool:
+    """Whether ``data`` is an SSH private key file: three strings, a count of keys, the public keys and the private part."""
+    at, left, counted = len(SSH_MARK), 3, False
+    while data.startswith(SSH_MARK) and left and at + 4 <= len(data):
+        at, left = at + 4 + int.from_bytes(data[at : at + 4], "big"), left - 1
+        if not left and not counted:
+            at, left, counted = at + 4, int.from_bytes(data[at : at + 4], "big") + 1, True
+    return not left and at == len(data)
 
 
 def structure(data: bytes) -> str | None:
     """What kind of secret decoded bytes are, if their structure shows it."""
-    if data[:1] == b"\x30" and len(data) >= 32 and der_fields(data) >= 3:
+    if len(data) >= 32 and private_key(data):
         return "der_key"
-    if ssh_fields(data):
+    if ssh_private_key(data):
         return "ssh_key"
     if data.isascii():
         text = data.decode()
@@ -127,11 +144,12 @@ def confirmed_spans(text: str, _: list[Span]) -> list[Span]:
         for start, end, body in key_files(text):
             if kind := structure(from_base64(body)):
                 files.append((kind, start, end))
+    encoded: list[Span] = []
     for pattern, decode in ((BASE64, from_base64), (LONG_HEX, unhexlify)):
         for m in pattern.finditer(text):
-            if (kind := structure(decode(m[0]))) and not any(a < m.end() and m.start() < b for _, a, b in files):
-                found.append((kind, *m.span()))
-    return found + files
+            if kind := structure(decode(m[0])):
+                encoded.append((kind, *m.span()))
+    return found + spans.apart_from(encoded, files) + files
 
 
 def secrets(documents: DataFrame) -> DataFrame:

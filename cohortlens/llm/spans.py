@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from hashlib import sha256
+from itertools import accumulate
 
 import pyarrow as pa
 
@@ -15,6 +17,13 @@ def joined(found: list[Span], kinds: tuple[str, ...]) -> str:
     return ",".join(f"{k}:{a}:{b}" for k, a, b in sorted(found, key=lambda x: (x[1], kinds.index(x[0]), x[2])))
 
 
+def apart_from(found: list[Span], taken: list[Span]) -> list[Span]:
+    """Spans of ``found`` that overlap none of ``taken``."""
+    bounds = sorted((a, b) for _, a, b in taken)
+    starts, reach = [a for a, _ in bounds], [0, *accumulate((b for _, b in bounds), max)]
+    return [x for x in found if reach[bisect_left(starts, x[2])] <= x[1]]
+
+
 def scan_texts(base: Callable[[str], list[Span]], added: Callable[[str, list[Span]], list[Span]], kinds: tuple[str, ...], n_base: int):
     """Task that reports the spans of whole texts; offsets count code points."""
 

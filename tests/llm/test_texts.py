@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import re
+import time
 from base64 import b64encode, urlsafe_b64encode
 
 import numpy as np
@@ -27,6 +29,55 @@ def test_encoded_secrets_need_a_structure():
         assert found == ([(kind, 2, 2 + len(text))] if kind else [])
 
 
+def field(tag: int, *parts: bytes) -> bytes:
+    body = b"".join(parts)
+    return bytes([tag, 0x82, *len(body).to_bytes(2, "big")]) + body
+
+
+def test_only_private_keys_are_secrets():
+    algorithm = field(0x30, bytes([6, 3, 1, 2, 3]))
+    number, octets, bits = field(2, b"n" * 128), field(4, b"k" * 100), field(3, b"k" * 100)
+    ssh = lambda *parts: b"".join(len(part).to_bytes(4, "big") + part for part in parts)
+    cases = [
+        (field(0x30, bytes([2, 1, 0]), algorithm, octets), "der_key"),
+        (field(0x30, algorithm, octets), "der_key"),
+        (field(0x30, algorithm, bits), None),
+        (field(0x30, number, bytes([2, 3, 1, 0, 1])), None),
+        (field(0x30, field(0x30, number), algorithm, bits), None),
+        (secret_scan.SSH_MARK + ssh(b"none", b"none", b"") + b"\0\0\0\1" + ssh(b"public", b"private"), "ssh_key"),
+        (secret_scan.SSH_MARK + ssh(b"none", b"none", b"") + b"\0\0\0\2" + ssh(b"public", b"private"), None),
+        (ssh(b"ssh-rsa", b"\1\0\1", b"n" * 128), None),
+    ]
+    assert [secret_scan.structure(data) for data, _ in cases] == [kind for _, kind in cases]
+
+
+def test_base_spans_match_the_plain_patterns():
+    """The scans' fast ways find what the patterns alone find in random text made for the test."""
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m[0].split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= sum(c.isdigit() for c in m[0]) <= 19 and personal_data.luhn(re.sub("[ -]", "", m[0]))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= sum(c.isdigit() for c in m[0]) <= 15),
+        "assign": (r"""([pP]assword|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 6),
+        "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+        "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 24),
+    }
+    pieces = ["a", "b9", "@", ".", "..", "-", " ", "+", "1", "25", "256", "1.2.3.4", "4242 4242 4242 4242", "(0)", "é", "Password", "token", "api_key", "=", ": ", '"', "AKIA", "ABCD1234", "0123456789abcdef", "\n"]
+    draw = np.random.default_rng(5)
+    for _ in range(3000):
+        text = "".join(draw.choice(pieces, draw.integers(1, 30)))
+        expected = sorted((kind, *m.span()) for kind, (pattern, right) in patterns.items() for m in re.finditer(pattern, text) if right(m))
+        assert sorted(personal_data.base_spans(text) + secret_scan.base_spans(text)) == expected, text
+
+
+def test_long_texts_of_disguises_take_linear_time():
+    started = time.monotonic()
+    for piece in ("a dot ", "a at ", "a" + " " * 50, "at [", "one dot ", "a@b dot c "):
+        text = piece * (1_000_000 // len(piece))
+        personal_data.disguised_spans(text, personal_data.base_spans(text))
+    assert time.monotonic() - started < 60
+
+
 def test_key_files_are_found_in_any_layout():
     # A made-up key of the right structure whose last line holds 4 characters.
     key = bytes([0x30, 0x81, 238, 2, 1, 0, 4, 0x81, 200]) + b"k" * 200 + bytes([4, 30]) + b"m" * 30
@@ -99,6 +150,17 @@ def test_quality_keeps_good_texts_and_measures_repeats(spark):
     assert (row["n_words"], row["n_repeat_words"], row["n_dup_lines"], row["base_failed"]) == (20, 16, 1, True)
 
 
+def test_probabilities_follow_the_share_of_good_texts():
+    """Texts made up without any signal: the mean probability is the share of good ones."""
+    draw = np.random.default_rng(7)
+    texts = [" ".join(draw.choice(["red", "green", "blue", "grey"], 30)).encode() for _ in range(2000)]
+    good = (draw.random(2000) < 0.89).astype(np.int64)
+    weights, intercept = quality.fit(texts[:1000], good[:1000])
+    found = next(quality.measure(weights, intercept)(iter([pa.record_batch({"text": [text.decode() for text in texts[1000:]]})])))
+    assert np.mean(found["probability"].to_numpy()) == pytest.approx(0.89, abs=0.03)
+    assert quality.fit(texts[:1], good[:1])[1] > 0
+
+
 def test_rates_meet_the_shares_and_keep_every_document(spark):
     documents = labelled_rows(spark, "der hund und die katze", "le chien et le chat")
     labels = documents.filter("doc_id >= 10").select("doc_id", F.when(F.col("doc_id") % 2 == 0, "de").otherwise("fr").alias("domain"))
@@ -134,6 +196,10 @@ def test_archives_read_back_whole(spark, tmp_path):
     def row(page, html, kind="response", refers=None):
         data = (html or "").encode()
         return page, len(data), hashlib.sha1(data).hexdigest(), kind, refers
+    heads = [r[0].split("\r\n\r\n")[0] for r in spark.read.option("lineSep", "WARC/1.1\r\n").text(str(tmp_path / "archive")).collect() if r[0]]
+    ids = {line.split(": ")[1] for head in heads for line in head.split("\r\n") if line.startswith("WARC-Record-ID")}
+    assert all("WARC-Date: 20" in head for head in heads)
+    assert [head.split("WARC-Refers-To: ")[1].split("\r\n")[0] in ids for head in heads if "WARC-Type: revisit" in head and "WARC-Profile: http" in head] == [True]
     assert found == {row(1, small, "revisit", 3), row(2, None), row(3, small), row(4, long), row(None, "short")}
 
 
