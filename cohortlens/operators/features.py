@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cohortlens.functions.catalog import all_feature_columns, count_column, feature_columns
-from cohortlens.operators.activity import daily_columns
-from cohortlens.operators.staging import STAGE_EVENTS_COLUMNS, STAGE_USERS_COLUMNS
+from cohortlens.operators.activity import count_events_by_day, daily_columns
+from cohortlens.operators.staging import STAGE_EVENTS_COLUMNS, STAGE_USERS_COLUMNS, restrict_event_text, stage_events
 
 POSITION = "days_since_user_created"
 
@@ -35,7 +36,28 @@ def first_week_features(daily: DataFrame, events: Sequence[str], days: int = 7)
     count of active dates because (user, date) is unique in the daily table,
     and it avoids the ``Expand`` a distinct count would add.
     """
-    window = first_n_days(daily, days)
+    return usage_features(first_n_days(daily, days), events, days)
+
+
+def first_week_usage(raw_events: DataFrame, users: DataFrame, events: Sequence[str], start: dt.date, end: dt.date, days: int = 7) -> DataFrame:
+    """The same features straight from the events, without the daily table.
+
+    A user's daily rows have no gaps, so the first ``days`` of them are the days
+    from sign-up, or from ``start``, on. Only days with events become rows; they
+    are counted before they meet the users, so a very active user is no hot key.
+    """
+    first = F.greatest("user_created_date", F.lit(start))
+    window = users.where(F.col("user_created_date") < F.lit(end)).select("user_id", first.alias("_first"))
+    staged = stage_events(restrict_event_text(raw_events, start, end))
+    counts = count_events_by_day(staged, events, drop_undated=False).withColumnRenamed("user_id", "_user")
+    day = F.col("reporting_date")
+    within = (day >= F.col("_first")) & (day < F.date_add("_first", days)) & (day < F.lit(end))
+    used = window.join(counts, (F.col("user_id") == F.col("_user")) & within, "left")
+    return usage_features(used.fillna(0, [count_column(e) for e in events]), events, days)
+
+
+def usage_features(window: DataFrame, events: Sequence[str], days: int) -> DataFrame:
+    """Per user: each event type used at all, days used and times used in the rows given."""
     aggs = []
     for e in events:
         has_col, days_col, events_col = feature_columns(e, days)

@@ -62,7 +62,10 @@ class EngagementPipeline:
         )
 
     def first_week(self, daily: DataFrame | None = None) -> DataFrame:
-        return features.first_week_features(daily if daily is not None else self.daily, self.events, self.days)
+        """First-week features, from a daily table if there is one, else from the events."""
+        if daily is not None:
+            return features.first_week_features(daily, self.events, self.days)
+        return features.first_week_usage(self.raw.raw_events, self.stage_users, self.events, self.start, self.end, self.days)
 
     def engagement(self, daily: DataFrame | None = None) -> DataFrame:
         return features.early_engagement(self.first_week(daily), self.stage_users, self.events, self.days)
