@@ -26,8 +26,11 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int
 
     Columns are standardised for the fit; the weights returned apply to ``x`` as
     given. Both classes count equally, or with ``balanced`` off every row, so that
-    probabilities follow the share of each class. With one class only, every score is that class.
+    probabilities follow the share of each class. With one class only, every score is that class;
+    without rows, every score is 0.
     """
+    if not len(y):
+        return np.zeros(x.shape[1]), 0.0
     if y.min(initial=1) == y.max(initial=0):
         return np.zeros(x.shape[1]), 4.0 if y.max(initial=0) else -4.0
     spread = x.std(axis=0)

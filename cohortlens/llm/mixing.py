@@ -132,7 +132,8 @@ def document_rates(documents: DataFrame, labels: DataFrame, shares: dict[str, fl
     domain's share of all words. Returns doc_id, n_words, likely (a probability
     per domain, by name), rate and copies. No rate is under ``least``. Null and
     empty texts have no words and take a rate as any other; repeated rows get
-    the same one; other columns are ignored.
+    the same one; other columns are ignored. Without labels every text counts as
+    all domains alike, and no rate tells them apart.
     """
     domains, steps = fit(documents, labels, shares, least)
 

@@ -167,6 +167,9 @@ def test_rates_meet_the_shares_and_keep_every_document(spark):
     rates = mixing.document_rates(documents, labels, {"de": 0.25, "fr": 0.75}, least=0.0).collect()
     held = {name: sum(r["rate"] * r["n_words"] * r["likely"][name] for r in rates) for name in ("de", "fr")}
     assert held["fr"] / sum(held.values()) == pytest.approx(0.75, abs=0.01)
+    unknown = mixing.document_rates(documents, labels.limit(0), {"de": 0.25, "fr": 0.75}).collect()
+    assert len(unknown) == documents.count() and all(r["likely"]["de"] == pytest.approx(0.5) and r["rate"] >= 0 for r in unknown)
+    assert mixing.document_rates(documents.limit(0), labels, {"de": 0.25, "fr": 0.75}).count() == 0
     kept = mixing.mixed(documents, labels, {"de": 0.25, "fr": 0.75}, least=1.0)
     assert kept.select("doc_id").distinct().count() == documents.select("doc_id").distinct().count()
 
