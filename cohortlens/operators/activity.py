@@ -6,9 +6,10 @@ Plan shape, chosen for scale:
   and aggregated per (date, user) with one conditional count per catalog
   event, so the shuffle carries partial counts, not events; a hot account is
   folded map-side;
-* the user-by-day grid is generated per user with ``explode(sequence(...))``
-  instead of a range join against a date table, so only needed rows exist;
-* the grid is left-joined to the counts on (date, user) and zero-filled.
+* the counts of a user are gathered in one array and joined to the users, so
+  the join moves one row per user, not one per user and day;
+* only then the days are generated per user with ``explode(sequence(...))``,
+  inside the task, and filled from the array or with zeros.
 """
 
 from __future__ import annotations
@@ -42,11 +43,12 @@ def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
-def user_day_grid(users: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def user_day_grid(users: DataFrame, start: dt.date, end: dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every day of ``[start, end)`` on or after each user's creation date.
 
     Users without a date, or created on or after the end, get no rows. Rows are
-    generated inside each task; nothing is broadcast or cross-joined.
+    generated inside each task; nothing is broadcast or cross-joined. ``keep``
+    names further columns of the user to carry along.
     """
     first = F.greatest(F.col("user_created_date"), F.lit(start))
     return users.where(
@@ -54,6 +56,7 @@ def user_day_grid(users: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     ).select(
         F.explode(F.sequence(first, F.lit(end - dt.timedelta(days=1)))).alias("reporting_date"),
         "user_id",
+        *keep,
     )
 
 
@@ -103,7 +106,7 @@ def daily_user_events(
     """
     low = max(start, grid_from) if grid_from is not None else start
     # Only the pushed-down text window limits the events here. The grid holds
-    # in-range dates only, so the left join drops counts of other dates and of
+    # in-range dates only, so filling it leaves out counts of other dates and of
     # unparsed times; filtering on the parsed time before the aggregate would
     # evaluate the parse once per predicate instead of once per event.
     staged = stage_events(restrict_event_text(raw_events, low, end))
@@ -112,13 +115,28 @@ def daily_user_events(
 
 def fill_days(counts: DataFrame, users: DataFrame, events: Sequence[str], start: dt.date, end: dt.date) -> DataFrame:
     """Daily rows of every user for ``[start, end)`` from per-day counts; days without events count 0."""
-    joined = user_day_grid(users, start, end).join(counts, ["reporting_date", "user_id"], "left")
-    return joined.select(
+    return expand_days(with_active_days(counts, users), events, start, end)
+
+
+def with_active_days(counts: DataFrame, users: DataFrame) -> DataFrame:
+    """Users with their per-day counts in one array ``days``; NULL for users without events.
+
+    Columns of ``counts`` other than user_id become the fields of its entries.
+    """
+    entry = F.struct(*[c for c in counts.columns if c != "user_id"])
+    days = counts.groupBy("user_id").agg(F.collect_list(F.when(F.col("reporting_date").isNotNull(), entry)).alias("days"))
+    return users.select("user_id", "user_created_date").join(days, "user_id", "left")
+
+
+def expand_days(users: DataFrame, events: Sequence[str], start: dt.date, end: dt.date) -> DataFrame:
+    """Daily rows for ``[start, end)`` from users with their active ``days``, at most one entry a day."""
+    counts = ["cnt_total_events"] + [count_column(e) for e in events]
+    by_day = F.expr(f"map_from_entries(transform(days, d -> struct(d.reporting_date, struct({', '.join(f'd.`{c}`' for c in counts)}))))")
+    grid = user_day_grid(users.withColumn("by_day", by_day), start, end, keep=("by_day",))
+    of_day = F.try_element_at("by_day", F.col("reporting_date"))
+    return grid.select(
         surrogate_key("reporting_date", "user_id").alias(DAILY_KEY),
         "reporting_date",
         "user_id",
-        *[
-            F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
-            for c in ["cnt_total_events"] + [count_column(e) for e in events]
-        ],
+        *[F.coalesce(of_day.getField(c), F.lit(0).cast("bigint")).alias(c) for c in counts],
     )

@@ -56,61 +56,40 @@ def daily_active_users(daily: DataFrame) -> DataFrame:
     )
 
 
-def _coverage_counts(active_days: DataFrame, width: int, name: str) -> DataFrame:
-    """Distinct users active within the trailing ``width`` days, per day, exactly.
+def rolling_active_users(daily: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per period day: DAU, 7-day and 28-day distinct active users, stickiness.
 
     Each active day ``a`` of a user covers days ``a .. a + width - 1`` up to the
     user's next active day, so a user's cover intervals never overlap. Summing
     +1 at interval starts and -1 after their ends over days counts each user
-    once per covered day; no rows are multiplied by the window width.
+    once per covered day; no rows are multiplied by the window width. The daily
+    table is read once for all three counts.
+
+    The per-day deltas form a table with one row per day; only its running
+    sum runs in one task, and its size is bounded by the calendar.
     """
     order = Window.partitionBy("user_id").orderBy("reporting_date")
-    nxt = F.lead("reporting_date").over(order)
-    intervals = active_days.select(
-        "reporting_date",
-        F.least(
-            F.date_add("reporting_date", width),
-            F.coalesce(nxt, F.date_add("reporting_date", width)),
-        ).alias("stop"),
-    )
-    deltas = intervals.select(F.col("reporting_date").alias("day"), F.lit(1).alias("d")).unionByName(
-        intervals.select(F.col("stop").alias("day"), F.lit(-1).alias("d"))
-    )
-    return deltas.groupBy("day").agg(F.sum("d").alias(name))
+    active = daily.where(_active()).select("reporting_date", F.lead("reporting_date").over(order).alias("next"))
 
+    def delta(day: Column, dau: int, wau: int, mau: int) -> Column:
+        return F.struct(day.alias("day"), F.lit(dau).alias("dau"), F.lit(wau).alias("wau"), F.lit(mau).alias("mau"))
 
-def rolling_active_users(daily: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Per period day: DAU, 7-day and 28-day distinct active users, stickiness.
+    def stop(width: int) -> Column:
+        # least() leaves out the NULL after a user's last active day.
+        return F.least(F.date_add("reporting_date", width), F.col("next"))
 
-    The per-day deltas form a table with one row per day; only its running
-    sum runs in one task, and its size is bounded by the calendar.
-    """
-    spark = daily.sparkSession
-    active = daily.where(_active()).select("user_id", "reporting_date")
-    dau = active.groupBy("reporting_date").agg(F.count(F.lit(1)).alias("dau"))
-    spine = date_spine(spark, start - dt.timedelta(days=28), end).withColumnRenamed("date_day", "day")
+    deltas = active.select(F.inline(F.array(delta(F.col("reporting_date"), 1, 1, 1), delta(stop(7), 0, -1, 0), delta(stop(28), 0, 0, -1))))
+    per_day = deltas.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("dau", "wau", "mau")])
+    spine = date_spine(daily.sparkSession, start - dt.timedelta(days=28), end).withColumnRenamed("date_day", "day")
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cover = spine
-    for width, name in [(7, "wau"), (28, "mau")]:
-        counts = _coverage_counts(active, width, name)
-        cover = cover.join(counts, "day", "left")
-    cover = cover.select(
-        "day",
-        F.sum(F.coalesce("wau", F.lit(0))).over(running).alias("wau"),
-        F.sum(F.coalesce("mau", F.lit(0))).over(running).alias("mau"),
-    )
-    out = (
-        cover.where((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(end)))
-        .withColumnRenamed("day", "reporting_date")
-        .join(dau, "reporting_date", "left")
-    )
-    return out.select(
-        "reporting_date",
+    cover = spine.join(per_day, "day", "left").select(
+        F.col("day").alias("reporting_date"),
         F.coalesce("dau", F.lit(0)).cast("bigint").alias("dau"),
-        F.col("wau").cast("bigint").alias("wau"),
-        F.col("mau").cast("bigint").alias("mau"),
-        ratio(F.coalesce("dau", F.lit(0)), F.col("mau")).alias("stickiness"),
+        F.sum(F.coalesce("wau", F.lit(0))).over(running).cast("bigint").alias("wau"),
+        F.sum(F.coalesce("mau", F.lit(0))).over(running).cast("bigint").alias("mau"),
     )
+    period = cover.where((F.col("reporting_date") >= F.lit(start)) & (F.col("reporting_date") < F.lit(end)))
+    return period.withColumn("stickiness", ratio(F.col("dau"), F.col("mau")))
 
 
 # ----------------------------------------------------------------- cohorts
