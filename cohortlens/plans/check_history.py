@@ -19,7 +19,7 @@ from cohortlens.functions.time import parse_event_time
 from cohortlens.operators import activity, quality
 from cohortlens.plans.pipeline import EngagementPipeline
 from cohortlens.plans.warehouse import Warehouse
-from cohortlens.sources.tables import DatedTable
+from cohortlens.sources.tables import DatedTable, gathered
 
 # The nights of the history, at 06:00 UTC each; the last events arrive before the last one.
 FIRST_NIGHT, LAST_NIGHT = dt.date(2025, 3, 4), dt.date(2025, 4, 24)
@@ -72,7 +72,7 @@ def extend_check_history(p: EngagementPipeline, table: DatedTable, first_night:
         seen = (quality.checked_values(df, name, checks, build) for name, (df, build) in models_by_first_build(p, first_night).items())
         history = quality.failure_history(reduce(DataFrame.unionByName, seen).where(F.col("build") < nights), checks, nights)
         history = history.withColumn("run_date", F.date_add(F.lit(first_night), F.col("build"))).select(*HISTORY.names)
-        table.write(history.where(F.col("run_date").isin(missing)))
+        table.write(gathered(history.where(F.col("run_date").isin(missing)), "run_date"))
     return table.read(HISTORY)
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from cohortlens.operators.activity import daily_user_events
+from cohortlens.operators.staging import stage_events
+from cohortlens.plans.incremental import DailyTable, replay_daily_refresh, run_of_day
+from cohortlens.sources.raw import RAW_EVENTS_SCHEMA
 
 
 def test_days_are_generated_after_the_join(spark):
@@ -17,3 +20,30 @@ def test_days_are_generated_after_the_join(spark):
     assert rows == {("a", 4): (0, 0), ("a", 5): (2, 1), ("c", 3): (0, 0), ("c", 4): (0, 0), ("c", 5): (0, 0)}
     plan = daily.where("cnt_total_events > 0")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate explode") < plan.index("Join ")
+
+
+def test_runs_from_stored_arrivals_equal_runs_from_the_raw_events(spark, tmp_path, monkeypatch):
+    """A replay reads the raw events once; each run still sees only what was loaded by its hour."""
+    at = [dt.datetime(2025, 3, 5, 6, tzinfo=dt.timezone.utc), dt.datetime(2025, 3, 5, 6, 0, 0, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 3, 9, tzinfo=dt.timezone.utc)]
+    raw = [(str(n), "log_in" if n % 2 else None, user, f"2025-03-0{day} 23:10:00", n, at[n % 3]) for n, (user, day) in enumerate([("a", 3), ("a", 4), ("b", 4), ("a", 3), ("x", 4), ("a", 4), ("b", 7), (None, 4), ("a", 3)])]
+    events = spark.createDataFrame(raw, RAW_EVENTS_SCHEMA)
+    users = spark.createDataFrame([("a", dt.date(2025, 3, 1)), ("b", dt.date(2025, 3, 4)), ("b", dt.date(2025, 3, 4)), ("c", None)], "user_id string, user_created_date date")
+    start, days = dt.date(2025, 3, 3), [dt.date(2025, 3, day) for day in range(4, 11)]
+    replayed, single = (DailyTable(spark, str(tmp_path / name)) for name in ("replayed", "single"))
+    for day in days:
+        run_of_day(single, events, users, ["log_in"], start, day)
+    scans = []
+    monkeypatch.setattr("cohortlens.plans.incremental.stage_events", lambda *a, **k: scans.append(1) or stage_events(*a, **k))
+    replay_daily_refresh(replayed, events, users, ["log_in"], start, days[0], days[-1])
+    assert sorted(replayed.read().collect()) == sorted(single.read().collect()) and scans == [1]
+
+
+def test_a_refresh_keeps_rows_of_users_who_left(spark, tmp_path):
+    def daily(*users):
+        rows = [(f"{day}-{user}", dt.date(2025, 3, day), user, 1, 1) for day in (10, 11) for user in users]
+        return spark.createDataFrame(rows, "unique_key string, reporting_date date, user_id string, cnt_total_events long, cnt_log_in_events long")
+
+    table = DailyTable(spark, str(tmp_path))
+    table.full_build(daily("a", "b"), ["log_in"])
+    table.merge(daily("b", "c"), ["log_in"], dt.date(2025, 3, 10))
+    assert sorted(r["unique_key"] for r in table.read().collect()) == ["10-a", "10-b", "10-c", "11-a", "11-b", "11-c"]
