@@ -27,8 +27,10 @@ from cohortlens.llm import tables, words
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = b"\0\0\0\0"
-# Chunks whose ids a task remembers (about 300 MB); the newest go first, as common ones come early.
+# Chunks whose ids a task remembers (about 60 MB); the newest go first, as common ones come early.
 MEMO_CHUNKS = 1_600_000
+# Those of them that are in a dictionary, at some 200 bytes each, until they move to flat arrays.
+RECENT_CHUNKS = 100_000
 # Stands between chunks that are tokenized in one call; a token of its own.
 MARK = "\x01"
 _PUNCTUATION = b".,;:!?#$%&*()-|\""
@@ -42,6 +44,45 @@ _SAMPLE_WORDS = ["Words", "stra\u00dfe", "\u00c9T\u00c9", "\u0141\u00f3d\u017a",
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, rank long"
 
 
+class Memo:
+    """Token ids of chunks by the hash of the chunk, most of them in flat arrays."""
+
+    def __init__(self) -> None:
+        self.recent: dict[int, bytes] = {}
+        self.keys, self.starts, self.ends = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = b""
+
+    def get(self, keys: np.ndarray) -> list[bytes | None]:
+        """Ids of each chunk, or None for those not known."""
+        found = [*map(self.recent.get, keys.tolist())]
+        if len(self.keys):
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            hits = np.flatnonzero(self.keys[at] == keys)
+            at, ids = at[hits], self.ids
+            for k, a, b in zip(hits.tolist(), self.starts[at].tolist(), self.ends[at].tolist(), strict=True):
+                found[k] = ids[a:b]
+        return found
+
+    def add(self, key: int, ids: bytes) -> None:
+        self.recent[key] = ids
+
+    def settle(self) -> None:
+        """Move recent chunks to the arrays once there are many, or forget them if those are full."""
+        if len(self.recent) < RECENT_CHUNKS:
+            return
+        room = max(MEMO_CHUNKS - len(self.keys), 0)
+        if room:
+            values = list(self.recent.values())[:room]
+            ends = len(self.ids) + np.cumsum(np.fromiter(map(len, values), np.int64, len(values)))
+            keys = np.concatenate([self.keys, np.fromiter(self.recent, np.uint64, len(values))])
+            order = np.argsort(keys)
+            self.keys = keys[order]
+            self.starts = np.concatenate([self.starts, [len(self.ids)], ends[:-1]])[order]
+            self.ends = np.concatenate([self.ends, ends])[order]
+            self.ids += b"".join(values)
+        self.recent = {}
+
+
 class ChunkTokenizer:
     """Token ids of texts as little-endian 32-bit bytes, remembered by chunk.
 
@@ -55,7 +96,7 @@ class ChunkTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.memo: dict[int, bytes] = {}
+        self.memo = Memo()
         self.tails = {b"": b""}
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         sample = [word.encode() for word in _SAMPLE_WORDS]
@@ -106,14 +147,13 @@ class ChunkTokenizer:
         for at, to, part, rows in words.segments(data, bounds):
             starts, ends = words.word_bounds(part, rows)
             keys, first, which = np.unique(words.hash_spans(part, starts, ends), return_index=True, return_inverse=True)
-            keys = keys.tolist()
-            known = [*map(self.memo.get, keys)]
+            known = self.memo.get(keys)
             new = [k for k, ids in enumerate(known) if ids is None]
             chunks = [part[a:b].tobytes() for a, b in zip(starts[first[new]], ends[first[new]], strict=True)]
-            for k, ids in zip(new, self.learn(chunks), strict=True):
-                known[k] = self.memo[keys[k]] = ids
-            while len(self.memo) > MEMO_CHUNKS:
-                self.memo.popitem()
+            for k, key, ids in zip(new, keys[new].tolist(), self.learn(chunks), strict=True):
+                known[k] = ids
+                self.memo.add(key, ids)
+            self.memo.settle()
             sizes = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // 4
             size = sizes[which]
             ends = np.concatenate([[0], np.cumsum(size)])

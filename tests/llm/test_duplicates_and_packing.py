@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from cohortlens.llm import exact_duplicates, near_duplicates, packing, tables
@@ -129,3 +131,21 @@ def test_empty_tables_give_empty_results(spark):
     assert near_duplicates.near_duplicates(none).count() == 0
     assert exact_duplicates.exact_duplicates(none).count() == 0
     assert packing.pack(none, packing.default_tokenizer()).count() == 0
+
+
+def test_remembered_chunks_take_little_memory(monkeypatch):
+    """Made-up ids of a million chunks: found again after they moved to arrays, in under 60 bytes each."""
+    memo = packing.Memo()
+    keys = np.arange(1, 1_000_001, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    tracemalloc.start()
+    try:
+        for at in range(0, len(keys), 50_000):
+            for n, key in enumerate(keys[at : at + 50_000].tolist(), start=at):
+                memo.add(key, n.to_bytes(4 * (1 + n % 3), "little"))
+            memo.settle()
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    wanted = [0, 1, 99_999, 500_000, 999_999]
+    assert memo.get(keys[wanted]) == [n.to_bytes(4 * (1 + n % 3), "little") for n in wanted]
+    assert memo.get(np.array([5], dtype=np.uint64)) == [None] and held < 60 * len(keys)
