@@ -38,6 +38,17 @@ def test_runs_from_stored_arrivals_equal_runs_from_the_raw_events(spark, tmp_pat
     assert sorted(replayed.read().collect()) == sorted(single.read().collect()) and scans == [1]
 
 
+def test_keys_are_stored_only_where_date_and_user_do_not_give_them(spark, tmp_path):
+    users = spark.createDataFrame([("a", dt.date(2025, 3, 4)), (None, dt.date(2025, 3, 4))], "user_id string, user_created_date date")
+    daily = daily_user_events(spark.createDataFrame([], RAW_EVENTS_SCHEMA), users, ["log_in"], dt.date(2025, 3, 3), dt.date(2025, 3, 6))
+    table = DailyTable(spark, str(tmp_path / "table"))
+    table.full_build(daily, ["log_in"])
+    files = spark.read.parquet(*table.store.dates().values())
+    assert files.count() == 4 and files.where("unique_key IS NOT NULL").isEmpty()
+    shown = table.publish(["log_in"], str(tmp_path / "catalog"))
+    assert sorted(map(str, daily.collect())) == sorted(map(str, table.read().collect())) == sorted(map(str, shown.collect()))
+
+
 def test_a_refresh_keeps_rows_of_users_who_left(spark, tmp_path):
     def daily(*users):
         rows = [(f"{day}-{user}", dt.date(2025, 3, day), user, 1, 1) for day in (10, 11) for user in users]
