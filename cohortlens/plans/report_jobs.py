@@ -241,8 +241,8 @@ def models(p: EngagementPipeline, daily: DataFrame | None = None) -> dict[str, D
 def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _p(spark, data_dir)
     # Four of the models read the daily table, so it is computed once.
-    daily = Warehouse.fresh(spark, "quality_report").stored(p.daily, "intermediate", "daily_user_events")
-    return quality.quality_report(models(p, daily), quality.declared_checks(p.events))
+    daily = Warehouse.fresh(spark, "quality_report").stored(activity.without_derived_keys(p.daily), "intermediate", "daily_user_events")
+    return quality.quality_report(models(p, activity.with_derived_keys(daily)), quality.declared_checks(p.events))
 
 
 def null_value_failures_job(spark: SparkSession, data_dir: str) -> DataFrame:
