@@ -45,21 +45,24 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part
 
 
 class Memo:
-    """Token ids of chunks by the hash of the chunk, most of them in flat arrays."""
+    """Token ids of chunks by the hash of the chunk, most of them in blocks of flat arrays.
+
+    A full block is never copied again, so remembering more needs no room for two copies.
+    """
 
     def __init__(self) -> None:
         self.recent: dict[int, bytes] = {}
-        self.keys, self.starts, self.ends = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-        self.ids = b""
+        # Sorted keys, where their ids start and end, and the ids.
+        self.blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray, bytes]] = []
 
     def get(self, keys: np.ndarray) -> list[bytes | None]:
         """Ids of each chunk, or None for those not known."""
         found = [*map(self.recent.get, keys.tolist())]
-        if len(self.keys):
-            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            hits = np.flatnonzero(self.keys[at] == keys)
-            at, ids = at[hits], self.ids
-            for k, a, b in zip(hits.tolist(), self.starts[at].tolist(), self.ends[at].tolist(), strict=True):
+        for held, starts, ends, ids in self.blocks:
+            at = np.minimum(np.searchsorted(held, keys), len(held) - 1)
+            hits = np.flatnonzero(held[at] == keys)
+            at = at[hits]
+            for k, a, b in zip(hits.tolist(), starts[at].tolist(), ends[at].tolist(), strict=True):
                 found[k] = ids[a:b]
         return found
 
@@ -67,19 +70,16 @@ class Memo:
         self.recent[key] = ids
 
     def settle(self) -> None:
-        """Move recent chunks to the arrays once there are many, or forget them if those are full."""
+        """Move recent chunks to a block once there are many, or forget them if the blocks are full."""
         if len(self.recent) < RECENT_CHUNKS:
             return
-        room = max(MEMO_CHUNKS - len(self.keys), 0)
+        room = max(MEMO_CHUNKS - sum(len(block[0]) for block in self.blocks), 0)
         if room:
             values = list(self.recent.values())[:room]
-            ends = len(self.ids) + np.cumsum(np.fromiter(map(len, values), np.int64, len(values)))
-            keys = np.concatenate([self.keys, np.fromiter(self.recent, np.uint64, len(values))])
+            ends = np.cumsum(np.fromiter(map(len, values), np.int64, len(values)))
+            keys = np.fromiter(self.recent, np.uint64, len(values))
             order = np.argsort(keys)
-            self.keys = keys[order]
-            self.starts = np.concatenate([self.starts, [len(self.ids)], ends[:-1]])[order]
-            self.ends = np.concatenate([self.ends, ends])[order]
-            self.ids += b"".join(values)
+            self.blocks.append((keys[order], np.concatenate([[0], ends[:-1]])[order], ends[order], b"".join(values)))
         self.recent = {}
 
 
@@ -177,6 +177,8 @@ def cut_pieces(tokenizer: str, keep_ids: bool):
         seen = [0] * (SEQUENCE_TOKENS + 1)
         size = 4 * SEQUENCE_TOKENS
         for whole in batches:
+            # Arrow keeps freed memory for itself, that of earlier tasks of this process too.
+            pa.default_memory_pool().release_unused()
             for first in range(0, len(whole), 200):
                 batch = whole.slice(first, 200)
                 data, bounds = words.text_bytes(batch["text"])

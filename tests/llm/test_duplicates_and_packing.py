@@ -149,3 +149,19 @@ def test_remembered_chunks_take_little_memory(monkeypatch):
     wanted = [0, 1, 99_999, 500_000, 999_999]
     assert memo.get(keys[wanted]) == [n.to_bytes(4 * (1 + n % 3), "little") for n in wanted]
     assert memo.get(np.array([5], dtype=np.uint64)) == [None] and held < 60 * len(keys)
+
+
+def test_remembering_more_chunks_copies_none_of_the_others():
+    """Made-up ids: once many chunks are known, the next ones take only their own room."""
+    memo, keys = packing.Memo(), (np.arange(1_000_000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).tolist()
+    for at in range(0, 900_000, 100_000):
+        memo.recent = {key: b"idid" for key in keys[at : at + 100_000]}
+        memo.settle()
+    memo.recent = {key: b"idid" for key in keys[900_000:]}
+    tracemalloc.start()
+    try:
+        memo.settle()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 200 * 100_000 and memo.get(np.array(keys[::300_000], dtype=np.uint64)) == [b"idid"] * 4
