@@ -33,17 +33,29 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_COMMON).option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
+def needs_whole_files(spark: SparkSession, path: str) -> bool:
+    """Whether some row may not be just one line.
+
+    A value with a line break leaves a line with an odd number of quotes. A lone
+    carriage return may end a line or not, and blank lines may be a value.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    unclear = F.col("value").rlike(r"\r[\s\S]|^[\x00-\x20]+$")
+    return not spark.read.option("lineSep", "\n").text(path).where((quotes % 2 == 1) | unclear).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read header CSV files with ``schema``; no inference.
 
     Headers must name the schema's columns in order (checked by Spark on every
-    file). Lines that do not parse are counted and refused.
+    file). Lines that do not parse are counted and refused. Large files are read
+    in parts, unless a value holds a line break.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     df = (
         spark.read.options(**_COMMON)
         .option("enforceSchema", "false")
-        .option("multiLine", "true")
+        .option("multiLine", str(needs_whole_files(spark, path)).lower())
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .schema(with_corrupt)

@@ -14,7 +14,7 @@ from cohortlens.plans.incremental import DailyTable, repair_days
 from cohortlens.plans.pipeline import EngagementPipeline
 from cohortlens.plans.report_jobs import EVENTS_FRESHNESS_AS_OF
 from cohortlens.plans.warehouse import Warehouse
-from cohortlens.sources.csv import MalformedCsv, read_csv
+from cohortlens.sources.csv import MalformedCsv, read_csv, write_csv
 from cohortlens.sources.tables import VersionedTable
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -80,6 +80,22 @@ def test_bad_csv_values_are_refused_in_any_column(spark, tmp_path):
         read_csv(spark, str(tmp_path), schema)
 
 
+def test_large_csv_files_are_read_in_parts(spark, tmp_path):
+    """A value with a line break needs its file as a whole; any other file can be shared out."""
+    schema = StructType([StructField("name", StringType()), StructField("n", LongType())])
+    lines = [(f'a "quoted", {n}', n) for n in range(2000)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        for name, rows in (("plain", lines), ("broken", [*lines, ("two\nlines", -1), ("a\rb", -2)])):
+            write_csv(spark.createDataFrame(rows, schema).coalesce(1), str(tmp_path / name))
+            read = read_csv(spark, str(tmp_path / name), schema)
+            assert sorted(map(tuple, read.collect())) == sorted(rows)
+            assert (read.rdd.getNumPartitions() > 1) == (name == "plain")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_all_white_space_is_trimmed_from_event_names(spark):
     raw = spark.createDataFrame([(" Log_in\t\n", "u")], "event_name string, user_id string")
     assert unknown_event_names(raw, ["log_in"]).first()["cleaned_match"] == "log_in"
