@@ -118,9 +118,10 @@ def validate_raw_events(raw_events: DataFrame, catalog_names: list[str], users:
 
     Rules, in order: time that does not parse, name outside the catalog, no
     user, user that is not staged. The user check is a left join on the staged
-    user ids; the known-id side is deduplicated first.
+    user ids; the known-id side is deduplicated first. Tasks keep these ids in
+    memory, not the events, of which one user may have very many.
     """
-    known = users.select(F.col("user_id").alias("_known_id"), F.lit(True).alias("_is_known")).distinct()
+    known = users.select(F.col("user_id").alias("_known_id"), F.lit(True).alias("_is_known")).distinct().hint("shuffle_hash")
     joined = raw_events.join(known, raw_events["user_id"] == known["_known_id"], "left")
     reasons = F.array_compact(
         F.array(

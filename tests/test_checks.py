@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import quality
+from cohortlens.operators.staging import validate_raw_events
 from cohortlens.plans import build, report_jobs
 from cohortlens.plans.jobs import EVENT_NAMES, STAGE_EVENTS_SQL, STAGE_USERS_SQL
+from cohortlens.sources.raw import RAW_EVENTS_SCHEMA
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
 
@@ -139,3 +141,17 @@ def test_approx_quantiles_bracket_exact_ranks(spark, sf001):
         assert r["active_users"] == e["n"]
         assert e["lo50"] - 1 <= r["p50"] <= e["hi50"] + 1
         assert e["lo90"] - 1 <= r["p90"] <= e["hi90"] + 1
+
+
+def test_validation_sorts_no_events(spark):
+    """One user may have more events than a task can sort in memory."""
+    events = spark.createDataFrame([("1", "log_in", "a", "2025-03-05 10:00:00", 1, None), ("2", "log_in", None, "never", 1, None)], RAW_EVENTS_SCHEMA)
+    users = spark.createDataFrame([("a",), ("a",)], "user_id string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        checked = validate_raw_events(events, ["log_in"], users)
+        assert {r["event_id"]: r["reasons"] for r in checked.collect()} == {"1": [], "2": ["bad_event_at", "null_user_id"]}
+        assert "Sort " not in checked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
