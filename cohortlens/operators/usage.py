@@ -163,8 +163,9 @@ def known_user_events(staged: DataFrame, users: DataFrame) -> DataFrame:
     """Timed events of staged users, folded to one row per user, minute and event name.
 
     The fold comes before the join, so what an account adds to it is bounded by
-    the time it was active, not by how many events it sent. Columns: user_id,
-    event_name, first_at, last_at and events.
+    the time it was active, not by how many events it sent. Tasks of the join keep
+    user ids in memory, not events. Columns: user_id, event_name, first_at,
+    last_at and events.
     """
     ids = users.select("user_id").distinct()
     folded = (
@@ -172,7 +173,7 @@ def known_user_events(staged: DataFrame, users: DataFrame) -> DataFrame:
         .groupBy("user_id", F.date_trunc("minute", "event_at").alias("minute"), "event_name")
         .agg(F.min("event_at").alias("first_at"), F.max("event_at").alias("last_at"), F.count(F.lit(1)).alias("events"))
     )
-    return folded.drop("minute").join(ids, "user_id", "left_semi")
+    return folded.drop("minute").join(ids.hint("shuffle_hash"), "user_id", "left_semi")
 
 
 def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

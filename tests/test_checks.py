@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.operators import quality
+from cohortlens.operators import quality, usage
 from cohortlens.operators.staging import validate_raw_events
 from cohortlens.plans import build, report_jobs
 from cohortlens.plans.jobs import EVENT_NAMES, STAGE_EVENTS_SQL, STAGE_USERS_SQL
@@ -155,3 +155,16 @@ def test_validation_sorts_no_events(spark):
         assert "Sort " not in checked._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_events_of_known_users_are_found_without_sorting(spark):
+    rows = [("a", "log_in", 5), ("a", "log_in", 7), ("b", "log_in", 5), (None, "log_in", 5), ("a", "log_in", None)]
+    staged = spark.createDataFrame(rows, "user_id string, event_name string, at long").selectExpr("user_id", "event_name", "timestamp_seconds(at) AS event_at")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        known = usage.known_user_events(staged, spark.createDataFrame([("a",), ("a",), ("c",)], "user_id string"))
+        assert [(r["user_id"], r["events"]) for r in known.collect()] == [("a", 2)]
+        assert "Sort " not in known._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
