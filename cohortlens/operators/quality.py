@@ -126,12 +126,21 @@ def checked_columns(checks: Sequence[Check]) -> list[tuple[str, str]]:
     return sorted({(c.model, c.column_name) for c in checks})
 
 
+def hashed(value: Column) -> list[Column]:
+    """96 bits that stand for a value, from two hash functions; NULL for NULL.
+
+    Among a billion values the chance that any two share them is below one in a
+    hundred billion. They take a fraction of the memory and traffic of the text.
+    """
+    return [F.when(value.isNotNull(), h(value)).alias(name) for h, name in ((F.xxhash64, "value"), (F.hash, "rest"))]
+
+
 def checked_values(df: DataFrame, model: str, checks: Sequence[Check], build: Column | None = None) -> DataFrame:
-    """One row per row of ``model`` and checked column with its value, in one scan.
+    """One row per row of ``model`` and checked column with its hashed value, in one scan.
 
     ``build`` numbers the build that is the first to see a row. Where a value may be
     the parent of another model's column, it is listed under that column as well.
-    A column of which only NULLs count has one other value.
+    A column of which only NULLs count has rows for these alone.
     """
     number = {column: n for n, column in enumerate(checked_columns(checks))}
     pairs = {(number[c.model, c.column_name], c.column_name, False) for c in checks if c.model == model}
@@ -140,16 +149,18 @@ def checked_values(df: DataFrame, model: str, checks: Sequence[Check], build: Co
     listed = []
     for column, source, is_parent in sorted(pairs):
         value = F.col(source).cast("string") if column in compared else F.when(F.col(source).isNotNull(), F.lit(""))
-        listed.append(F.struct(F.lit(column).alias("column"), F.lit(is_parent).alias("is_parent"), value.alias("value")))
-    return df.select((F.lit(0) if build is None else build).cast("int").alias("build"), F.inline(F.array(*listed)))
+        listed.append(F.struct(F.lit(column).alias("column"), F.lit(is_parent).alias("is_parent"), *hashed(value)))
+    values = df.select((F.lit(0) if build is None else build).cast("int").alias("build"), F.inline(F.array(*listed)))
+    return values.where(F.col("value").isNull() | F.col("column").isin(compared))
 
 
 def rules(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     columns = checked_columns(checks)
-    return spark.createDataFrame(
+    declared = spark.createDataFrame(
         [(columns.index((c.model, c.column_name)), c.model, c.check_name, c.column_name, list(c.values)) for c in checks],
         "column int, model string, check_name string, column_name string, accepted array<string>",
     )
+    return declared.withColumn("accepted", F.transform("accepted", lambda value: hashed(value)[0]))
 
 
 def new_failures(before: Column | int = 0) -> Column:
@@ -171,7 +182,7 @@ def quality_report(models: dict[str, DataFrame], checks: Sequence[Check]) -> Dat
     """Failure count and pass/fail status per check; each model is scanned once for all its checks."""
     needed = {c.model for c in checks} | {c.parent_model for c in checks if c.parent_model}
     values = reduce(DataFrame.unionByName, (checked_values(models[name], name, checks) for name in sorted(needed)))
-    counts = values.groupBy("column", "value").agg(F.count_if(~F.col("is_parent")).alias("n"), F.bool_or("is_parent").alias("has_parent"))
+    counts = values.groupBy("column", "value", "rest").agg(F.count_if(~F.col("is_parent")).alias("n"), F.bool_or("is_parent").alias("has_parent"))
     declared = F.broadcast(rules(counts.sparkSession, checks))
     key = ["model", "check_name", "column_name"]
     failures = F.coalesce(F.sum(new_failures()), F.lit(0)).cast("bigint").alias("failures")
@@ -187,17 +198,18 @@ def failure_history(values: DataFrame, checks: Sequence[Check], builds: int) ->
     on. So a build's failures are those of the build before and what its new rows
     add. Columns: model, check_name, column_name, build, failures, status.
     """
-    earlier = Window.partitionBy("column", "value").orderBy("build").rowsBetween(Window.unboundedPreceding, -1)
-    counts = values.groupBy("column", "value", "build").agg(F.count_if(~F.col("is_parent")).alias("n"), F.bool_or("is_parent").alias("parent"))
-    counts = counts.withColumn("has_parent", F.bool_or("parent").over(Window.partitionBy("column", "value")))
-    counts = counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    # Both frames have one order, so that the counts are sorted once.
+    ordered = Window.partitionBy("column", "value", "rest").orderBy("build")
+    earlier, every = ordered.rowsBetween(Window.unboundedPreceding, -1), ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = values.groupBy("column", "value", "rest", "build").agg(F.count_if(~F.col("is_parent")).alias("n"), F.bool_or("is_parent").alias("parent"))
+    counts = counts.select("*", F.bool_or("parent").over(every).alias("has_parent"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     declared = rules(values.sparkSession, checks)
     key = ["model", "check_name", "column_name"]
     added = counts.join(F.broadcast(declared), "column").groupBy(*key, "build").agg(F.sum(new_failures(F.col("before"))).alias("added"))
-    every = declared.select(*key, F.explode(F.sequence(F.lit(0), F.lit(builds - 1))).alias("build"))
+    nights = declared.select(*key, F.explode(F.sequence(F.lit(0), F.lit(builds - 1))).alias("build"))
     so_far = F.sum("added").over(Window.partitionBy(*key).orderBy("build"))
     failures = F.coalesce(so_far, F.lit(0)).cast("bigint").alias("failures")
-    return with_status(every.join(added, [*key, "build"], "left").select(*key, "build", failures))
+    return with_status(nights.join(added, [*key, "build"], "left").select(*key, "build", failures))
 
 
 def null_value_failures(models: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:

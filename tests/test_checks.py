@@ -47,6 +47,17 @@ def test_quality_report_counts_every_check(spark, request, folder):
         assert row["status"] == ("pass" if row["failures"] == 0 else "fail")
 
 
+def test_checked_values_are_small_and_few(spark):
+    """Keys travel as hashes, and a column that is only checked for NULLs adds no row for other values."""
+    checks = [quality.Check("m", "not_null", "key"), quality.Check("m", "unique", "key"), quality.Check("m", "not_null", "day")]
+    model = spark.createDataFrame([("a", "mon"), ("a", None), (None, "tue"), ("b", "tue")], "key string, day string")
+    values = quality.checked_values(model, "m", checks)
+    assert "string" not in dict(values.dtypes).values()
+    assert values.count() == 5
+    report = {(r["check_name"], r["column_name"]): r["failures"] for r in quality.quality_report({"m": model}, checks).collect()}
+    assert report == {("not_null", "key"): 1, ("unique", "key"): 1, ("not_null", "day"): 1}
+
+
 def test_failing_rows_are_returned_on_request(spark, odd):
     p = report_jobs._p(spark, odd)
     models = report_jobs.models(p)
