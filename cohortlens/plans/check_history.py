@@ -44,7 +44,9 @@ def models_by_first_build(p: EngagementPipeline, first_night: dt.date) -> dict[s
     events = raw.select("event_id", "event_name", "user_id", parse_event_time("event_at").alias("event_at"), number(night).alias("build"))
     users = p.stage_users
     day_seen = number(F.date_add("reporting_date", 1))
-    grid = activity.user_day_grid(users, p.start, p.end)
+    # Adaptive execution packs the users by their own size; each becomes a row a day here, so they stay spread out.
+    spread = users.repartition(int(p.spark.conf.get("spark.sql.shuffle.partitions")), "user_id")
+    grid = activity.user_day_grid(spread, p.start, p.end)
     daily = grid.select(surrogate_key("reporting_date", "user_id").alias("unique_key"), "reporting_date", "user_id", day_seen.alias("build"))
     created = F.greatest("user_created_date", F.lit(p.start))
     active = users.where(F.col("user_created_date") < F.lit(p.end)).groupBy("user_id").agg(number(F.date_add(F.min(created), 1)).alias("build"))

@@ -47,3 +47,9 @@ def test_later_nights_leave_stored_ones_alone(spark, sf0001, tmp_path):
     assert longer.count() == 5 * 30 and stored.items() <= table.dates().items()
     check_history.extend_check_history(p, table, first, first + dt.timedelta(days=4))
     assert table.current()["version"] == 2
+
+
+def test_days_of_users_are_made_in_many_tasks(spark, sf0001):
+    """However few tasks the users fit in, their days are spread over all partitions."""
+    daily, _ = check_history.models_by_first_build(EngagementPipeline(spark, sf0001), check_history.FIRST_NIGHT)["daily_user_events"]
+    assert daily.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
