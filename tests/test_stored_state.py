@@ -138,6 +138,24 @@ def test_a_repair_rewrites_only_days_that_missed_events(spark, tmp_path):
     assert sorted(r["cnt_total_events"] for r in table.read().collect()) == [1, 3, 5]
 
 
+def test_a_repair_compares_only_rows_that_can_differ(spark, tmp_path):
+    schema = "unique_key string, reporting_date date, user_id string, cnt_total_events long, cnt_log_in_events long"
+
+    def daily(*rows):
+        return spark.createDataFrame([(f"{day}-{user}", dt.date(2025, 3, day), user, n, n) for day, user, n in rows], schema)
+
+    # The keys of the 10th are the same, with user "b" twice; on the 11th one side lacks a row.
+    stored = daily((10, "a", 0), (10, "b", 0), (10, "b", 0), (10, "c", 1), (11, "a", 0))
+    fresh = daily((10, "a", 0), (10, "b", 4), (10, "b", 4), (10, "c", 1), (11, "a", 0), (11, "d", 0))
+    left = [rows.count() for rows in incremental.rows_to_compare(stored, fresh, ["cnt_total_events", "cnt_log_in_events"])]
+    assert left == [2, 5]
+    table = DailyTable(spark, str(tmp_path / "daily"))
+    table.full_build(stored, ["log_in"])
+    report = sorted(map(tuple, repair_days(table, fresh, ["log_in"]).collect()))
+    assert report == [(dt.date(2025, 3, 10), 2, 8), (dt.date(2025, 3, 11), 1, 0)]
+    assert repair_days(table, fresh, ["log_in"]).count() == 0
+
+
 def test_a_refresh_that_stops_while_writing_loses_nothing(spark, sf0001, tmp_path, monkeypatch):
     p = EngagementPipeline(spark, sf0001)
 
