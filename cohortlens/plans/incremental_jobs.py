@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.catalog import catalog_names
-from cohortlens.operators.activity import daily_user_events
+from cohortlens.operators.activity import daily_user_events, with_derived_keys, without_derived_keys
 from cohortlens.plans.jobs import EVENT_NAMES, STAGE_EVENTS_SQL, STAGE_USERS_SQL
 from cohortlens.plans.incremental import DailyTable, drift, refresh_daily, reload_cutoff_frame, repair_days, replay_daily_refresh
 from cohortlens.plans.pipeline import PERIOD_END, PERIOD_START, EngagementPipeline
@@ -88,7 +88,8 @@ def full_refresh_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows where the replayed incremental table differs from a full rebuild."""
     p, table = replayed_table(spark, data_dir, "incremental_drift")
-    return drift(table.rows(p.events), p.daily, p.events)
+    full = Warehouse.fresh(spark, "incremental_drift").stored(without_derived_keys(p.daily), "intermediate", "full_rebuild")
+    return drift(table.rows(p.events), with_derived_keys(full), p.events)
 
 
 def late_day_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:

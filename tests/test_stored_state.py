@@ -156,6 +156,23 @@ def test_a_repair_compares_only_rows_that_can_differ(spark, tmp_path):
     assert repair_days(table, fresh, ["log_in"]).count() == 0
 
 
+def test_drift_lists_rows_whose_partner_has_no_events(spark):
+    schema = "unique_key string, reporting_date date, user_id string, cnt_total_events long, cnt_log_in_events long"
+
+    def daily(*rows):
+        return spark.createDataFrame([(f"{day}-{user}", dt.date(2025, 3, day), user, n, n) for day, user, n in rows], schema)
+
+    # User "b" is there twice on the 10th, so each of its rows meets two others.
+    replayed = daily((10, "a", 0), (10, "b", 0), (10, "b", 0), (10, "c", 1), (11, "a", 0))
+    full = daily((10, "a", 0), (10, "b", 4), (10, "b", 4), (10, "c", 2), (11, "a", 0), (11, "d", 0))
+    found = incremental.drift(replayed, full, ["log_in"])
+    assert sorted((r["unique_key"], *tuple(r)[3:]) for r in found.collect()) == [
+        *[("10-b", 0, 4, True, True)] * 4,
+        ("10-c", 1, 2, True, True),
+        ("11-d", None, 0, False, True),
+    ]
+
+
 def test_a_refresh_that_stops_while_writing_loses_nothing(spark, sf0001, tmp_path, monkeypatch):
     p = EngagementPipeline(spark, sf0001)
 
