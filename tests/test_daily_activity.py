@@ -58,3 +58,32 @@ def test_a_refresh_keeps_rows_of_users_who_left(spark, tmp_path):
     table.full_build(daily("a", "b"), ["log_in"])
     table.merge(daily("b", "c"), ["log_in"], dt.date(2025, 3, 10))
     assert sorted(r["unique_key"] for r in table.read().collect()) == ["10-a", "10-b", "10-c", "11-a", "11-b", "11-c"]
+
+
+def test_a_refresh_computes_its_rows_once(spark, tmp_path):
+    """Also with repeated rows, users without a name, and nothing new at all."""
+    schema = "unique_key string, reporting_date date, user_id string, cnt_total_events long, cnt_log_in_events long"
+    computed = spark.sparkContext.accumulator(0)
+
+    def daily(*rows):
+        def compute(batches):
+            for batch in batches:
+                computed.add(batch.num_rows)
+                yield batch
+
+        made = [(f"{day}-{user}", dt.date(2025, 3, day), user, n, n) for day, user, n in rows]
+        return spark.createDataFrame(made, schema).mapInArrow(compute, schema)
+
+    def stored():
+        return sorted((r["unique_key"], r["cnt_total_events"]) for r in table.read().collect())
+
+    table = DailyTable(spark, str(tmp_path))
+    table.full_build(spark.createDataFrame(daily((10, "a", 1), (11, "a", 1), (11, "a", 1), (11, None, 0)).collect(), schema), ["log_in"])
+    for rows in ([(11, "a", 2), (11, "a", 2), (11, None, 1), (12, "a", 1)], [(11, "a", 3), (12, "b", 1)]):
+        computed.value = 0
+        table.merge(daily(*rows), ["log_in"], dt.date(2025, 3, 11))
+        assert computed.value == len(rows)
+    kept = [("10-a", 1), ("11-None", 1), ("11-a", 3), ("12-a", 1), ("12-b", 1)]
+    assert stored() == kept
+    table.merge(daily((12, "b", 9)).where("cnt_total_events < 0"), ["log_in"], dt.date(2025, 3, 11))
+    assert stored() == kept
